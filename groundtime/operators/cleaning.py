@@ -82,11 +82,15 @@ MET_REDUNDANT = ["unnamed_0_1", "unnamed_0", "wind_rose_dir"]
 
 
 def clean_met_observations(raw: DataFrame, empty: list[str] | None = None,
-                           max_wind_kts: float = 50.0) -> DataFrame:
+                           max_wind_kts: float = 50.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weather reports: drop index, redundant and empty columns, parse time and visibility,
-    turn NaN wind into null and remove implausible wind (``max_wind_kts`` or more)."""
+    turn NaN wind into null and remove implausible wind (``max_wind_kts`` or more).
+
+    ``empty`` reuses a fitted list of empty columns; ``keep`` exempts columns from dropping
+    (the as-of weather join keeps the export index to order corrections).
+    """
     empty = empty if empty is not None else empty_columns(raw)
-    dropped = set(MET_REDUNDANT) | set(empty)
+    dropped = (set(MET_REDUNDANT) | set(empty)) - set(keep)
     df = raw.withColumns({
         "datetime": parse_utc_text("datetime"),
         "base_viz_m": censored_visibility("base_viz_m"),

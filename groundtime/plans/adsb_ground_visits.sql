@@ -1,15 +1,7 @@
 -- ADS-B ground visits: ground messages split per aircraft at gaps over 3600 s; visits of 900 to 86400 s.
-WITH ground AS (
-  SELECT FRN80TATargetAddress AS hex,
-         epoch(try_strptime(substr(FRN73TMRPDateTimeOfMessageRec, 8, 4) || '-' ||
-               lpad(CAST(list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
-                    substr(FRN73TMRPDateTimeOfMessageRec, 4, 3)) AS VARCHAR), 2, '0') || '-' ||
-               substr(FRN73TMRPDateTimeOfMessageRec, 1, 2) || ' ' ||
-               substr(FRN73TMRPDateTimeOfMessageRec, 13, 8), '%Y-%m-%d %H:%M:%S'))::BIGINT AS t
-  FROM adsb_messages
-  WHERE FRN140GHGeometricHeight IS NULL AND FRN145FLFlightLevel IS NULL
-), timed AS (
-  SELECT hex, t FROM ground WHERE hex IS NOT NULL AND t IS NOT NULL
+WITH timed AS (
+  SELECT HexCode AS hex, UnixTime AS t FROM {{adsb_ground_messages}} g
+  WHERE HexCode IS NOT NULL AND UnixTime IS NOT NULL
 ), flagged AS (
   SELECT hex, t, CASE WHEN lag(t) OVER (PARTITION BY hex ORDER BY t) IS NULL
                         OR t - lag(t) OVER (PARTITION BY hex ORDER BY t) > 3600 THEN 1 ELSE 0 END AS new_visit
