@@ -24,13 +24,19 @@ from pyspark.sql import functions as F
 from groundtime.operators.joins import lookup_join
 
 
+# Largest group that Spark's one-buffer ``percentile`` aggregate may take (values held in memory).
+DIRECT_GROUP_LIMIT = 1_000_000
+
+
 def exact_percentiles(df: DataFrame, value: str, qs: list[float], by: list[str] | None = None,
-                      buckets: int = 200, accuracy: int = 20000) -> DataFrame:
+                      buckets: int = 200, accuracy: int = 20000,
+                      direct_limit: int = DIRECT_GROUP_LIMIT) -> DataFrame:
     """Exact linearly interpolated percentiles of ``value`` per group.
 
     ``qs`` are percentages (0 to 100). Nulls and NaN are ignored. Returns ``by`` columns, ``q``
     (as given, double) and ``value``; groups with no value are absent. A null group key is a
-    group of its own.
+    group of its own. When a first counting pass proves every group holds at most
+    ``direct_limit`` values, Spark's exact ``percentile`` aggregate runs in one pass instead.
     """
     by = list(by or [])
     v = F.col(value).cast("double")
@@ -40,6 +46,14 @@ def exact_percentiles(df: DataFrame, value: str, qs: list[float], by: list[str]
     keys = keys or [F.lit(0).alias("_g_all")]
     data = data.select(*keys, "_v")
     gcols = [f"_g{i}" for i in range(len(by))] or ["_g_all"]
+    largest = data.groupBy(*gcols).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= direct_limit:
+        fr = F.array(*[F.lit(float(q) / 100.0) for q in qs])
+        res = data.groupBy(*gcols).agg(F.percentile("_v", fr).alias("_p"))
+        res = res.select(*gcols, F.posexplode("_p").alias("_i", "value"))
+        qcol = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1)
+        return res.select(*[F.col(f"_g{i}.k").alias(c) for i, c in enumerate(by)],
+                          qcol.alias("q"), "value")
 
     probes = [i / buckets for i in range(1, buckets)]
     cuts = data.groupBy(*gcols).agg(
