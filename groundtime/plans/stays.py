@@ -14,7 +14,10 @@ QS = [1, 5, 25, 50, 75, 95, 99]
 
 
 def stack_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stays(spark, tables_dir)
+    """Train and test stays stacked by column name, the split label after the key."""
+    df = stays(spark, tables_dir)
+    rest = [c for c in df.columns if c not in ("unnamed_0_2", "split")]
+    return df.select("unnamed_0_2", "split", *rest)
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
