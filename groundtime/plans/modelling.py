@@ -119,8 +119,8 @@ def train_forest_regressor(spark: SparkSession, tables_dir: str, out: str | None
     the forest, and return the test stays' label and prediction in scaled units."""
     base = out or work_dir(spark, "forest")
     prep, table, feats, model = _forest(spark, tables_dir)
-    model.write().overwrite().save(f"{base}/model")
-    scored = forest.forest_predict(model, table, feats)
+    model.save(f"{base}/model")
+    scored = model.predict(table)
     from groundtime.operators.evaluation import regression_metrics
     regression_metrics(scored.select("split", F.col(LABEL).alias("label"), "prediction"),
                        by=["split"]).write.mode("overwrite").parquet(f"{base}/metrics")
@@ -130,7 +130,7 @@ def train_forest_regressor(spark: SparkSession, tables_dir: str, out: str | None
 
 def forest_feature_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, feats, model = _forest(spark, tables_dir)
-    return spark.createDataFrame(forest.feature_weights(model, feats), "feature string, weight double")
+    return spark.createDataFrame(model.feature_weights(), "feature string, weight double")
 
 
 def kmeans_subgroups(spark: SparkSession, tables_dir: str, k: int = 7, seed: int = 314) -> DataFrame:
