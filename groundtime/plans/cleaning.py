@@ -99,13 +99,17 @@ def stack_folder_by_name(spark: SparkSession, folder: str, fmt: str = "csv") ->
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Data files directly inside ``folder`` (hidden and marker files skipped), sorted by name."""
+    """Data files under ``folder`` (a path or glob; matched folders are listed one level deep),
+    hidden and marker files skipped, sorted by path."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matched = fs.globStatus(path) or []
     out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            out.append(status.getPath().toString())
+    for status in matched:
+        entries = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        for entry in entries:
+            name = entry.getPath().getName()
+            if entry.isFile() and not name.startswith(("_", ".")):
+                out.append(entry.getPath().toString())
     return sorted(out)
