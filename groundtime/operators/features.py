@@ -193,13 +193,16 @@ class AffineScaler:
             return AffineScaler(kind, stats)
         exprs = []
         for c, v in vals.items():
-            exprs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-                      F.max(F.abs(v)).alias(f"{c}__abs"), F.avg(v).alias(f"{c}__avg"),
-                      F.stddev_pop(v).alias(f"{c}__sd")]
+            if kind == "minmax":
+                exprs += [F.min(v).alias(f"{c}__lo"), F.max(v).alias(f"{c}__hi")]
+            elif kind == "maxabs":
+                exprs += [F.max(F.abs(v)).alias(f"{c}__abs")]
+            else:
+                exprs += [F.avg(v).alias(f"{c}__avg"), F.stddev_pop(v).alias(f"{c}__sd")]
         row = train.agg(*exprs).first().asDict()
         for c in columns:
-            lo, hi = row[f"{c}__min"], row[f"{c}__max"]
             if kind == "minmax":
+                lo, hi = row[f"{c}__lo"], row[f"{c}__hi"]
                 stats[c] = (lo, _nonzero(None if lo is None else hi - lo))
             elif kind == "maxabs":
                 stats[c] = (0.0, _nonzero(row[f"{c}__abs"]))

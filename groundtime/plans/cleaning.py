@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.operators import cleaning
@@ -62,9 +62,15 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
     rows = []
     for key in ("radar", "adsb", "met", "plan"):
         target = f"{out_dir}/{key}"
-        if not (key == "adsb" and reuse_adsb and stage_exists(spark, target)):
-            write_stage(cleaners[key](raw[key]), target)
-        rows.append((key, raw[key].count(), read_stage(spark, target).count()))
+        if key == "adsb" and reuse_adsb and stage_exists(spark, target):
+            rows.append((key, raw[key].count(), read_stage(spark, target).count()))
+            continue
+        # rows read and rows written are observed during the write itself: one pass per source
+        seen, kept = Observation(f"{key}_in"), Observation(f"{key}_out")
+        source_rows = raw[key].observe(seen, F.count(F.lit(1)).alias("n"))
+        cleaned = cleaners[key](source_rows).observe(kept, F.count(F.lit(1)).alias("n"))
+        write_stage(cleaned, target)
+        rows.append((key, seen.get["n"], kept.get["n"]))
     return spark.createDataFrame(rows, "source string, rows_in bigint, rows_out bigint")
 
 
