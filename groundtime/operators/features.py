@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from groundtime.functions import cyclic_pair, nan_to_null
 from groundtime.operators.joins import fits_broadcast
 from groundtime.operators.percentiles import exact_percentiles, percentile_values
+from groundtime.operators.ranking import rank_within_groups
 from groundtime.session import checkpoint_root
 
 TARGET = "turnaroundtime_s"
@@ -75,14 +76,16 @@ CATEGORY_COLUMNS = [("mode_s_hex", "hex"), ("callsign", "callsign"), ("flight_ty
                     ("haul_type", "long_haul"), ("cloud_quant_layer_0", "cloud_det_lay_0"),
                     ("Class", "type")]
 UNKNOWN = "Unknown"
+# Distinct values of one column that a single task may number with a window.
+WINDOW_CODE_LIMIT = 5_000_000
 
 
 @dataclass
 class CategoryCodes:
     """Code tables learned from training rows: per column, sorted distinct values get 0, 1, ...
 
-    ``table`` holds ``(column, value, code)`` for all columns together; it is built in one job
-    (distinct values per column, numbered by a window per column) and checkpointed.
+    ``table`` holds ``(column, value, code)`` for all columns together: distinct values per
+    column, numbered by an exact distributed rank, then checkpointed.
     """
     table: DataFrame
     columns: list[tuple[str, str]] = field(default_factory=lambda: list(CATEGORY_COLUMNS))
@@ -95,11 +98,17 @@ class CategoryCodes:
             F.struct(F.lit(src).alias("column"),
                      F.coalesce(F.col(src), F.lit(UNKNOWN)).alias("value"))
             for src, _ in columns])).alias("p")).select("p.column", "p.value").distinct()
-        # Spark orders strings by code point, which is the order the codes follow
-        table = pairs.withColumn(
-            "code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
-            .cast("int"))
+        # Spark orders strings by code point, which is the order the codes follow. A column whose
+        # distinct values are proven few is numbered by a window; a larger one by the exact
+        # distributed rank, which never puts one column's values into a single task.
         checkpoint_root(train.sparkSession)
+        largest = pairs.groupBy("column").count().agg(F.max("count")).first()[0] or 0
+        if largest <= WINDOW_CODE_LIMIT:
+            table = pairs.withColumn("code", (F.row_number().over(
+                Window.partitionBy("column").orderBy("value")) - 1).cast("int"))
+        else:
+            ranked = rank_within_groups(pairs, "column", ["value"], "_rank")
+            table = ranked.select("column", "value", (F.col("_rank") - 1).cast("int").alias("code"))
         table = table.checkpoint(eager=True)
         return CategoryCodes(table, columns, fits_broadcast(table))
 
