@@ -16,7 +16,16 @@ def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> boo
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when it is proven small enough."""
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return big.join(side, on, how)
+                max_rows: int = BROADCAST_ROW_LIMIT, count_first: bool = False) -> DataFrame:
+    """Join a lookup table without ever broadcasting an unchecked side.
+
+    ``count_first=True`` counts the lookup side first (meant for stored or fixed-size tables,
+    where the count is cheap) and broadcasts it only under ``max_rows``. Otherwise (for lookups
+    derived by aggregating a large table, where an extra count would cost a full pass) the join
+    is left to adaptive execution, which measures the lookup side once its stage has run and
+    switches to a broadcast only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+    beyond it the join stays a shuffle join, with skewed partitions split.
+    """
+    if count_first and fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)

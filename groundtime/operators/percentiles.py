@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.operators.joins import lookup_join
+from groundtime.session import checkpoint_root
 
 
 # Largest group that Spark's one-buffer ``percentile`` aggregate may take (values held in memory).
@@ -56,12 +57,16 @@ def exact_percentiles(df: DataFrame, value: str, qs: list[float], by: list[str]
                           qcol.alias("q"), "value")
 
     probes = [i / buckets for i in range(1, buckets)]
+    checkpoint_root(df.sparkSession)
+    # pass 1: one sketch row per group, stored, so the lookup below is counted before it is broadcast
     cuts = data.groupBy(*gcols).agg(
         F.percentile_approx("_v", probes, accuracy).alias("_cuts"), F.count("*").alias("_n"))
-    ranked = lookup_join(data, cuts, gcols, "inner")
+    cuts = cuts.checkpoint(eager=True)
+    ranked = lookup_join(data, cuts, gcols, "inner", count_first=True)
     ranked = ranked.withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
 
-    counts = ranked.groupBy(*gcols, "_bucket", "_n").agg(F.count("*").alias("_cnt"))
+    # pass 2: rows per (group, range), a small stored table
+    counts = ranked.groupBy(*gcols, "_bucket", "_n").agg(F.count("*").alias("_cnt")).checkpoint(eager=True)
     gw = Window.partitionBy(*gcols).orderBy("_bucket")
     counts = counts.withColumn("_end", F.sum("_cnt").over(
         gw.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -79,7 +84,8 @@ def exact_percentiles(df: DataFrame, value: str, qs: list[float], by: list[str]
     located = located.select(*gcols, "_rank", "_bucket", "_start")
 
     targets = located.select(*gcols, "_bucket").distinct()
-    inside = lookup_join(ranked, targets, gcols + ["_bucket"], "left_semi")
+    # pass 3: only rows of the ranges holding a wanted rank, counted per distinct value
+    inside = lookup_join(ranked, targets, gcols + ["_bucket"], "left_semi", count_first=True)
     per_value = inside.groupBy(*gcols, "_bucket", "_v").agg(F.count("*").alias("_c"))
     vw = Window.partitionBy(*gcols, "_bucket").orderBy("_v")
     per_value = per_value.withColumn("_upto", F.sum("_c").over(

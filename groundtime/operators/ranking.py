@@ -50,7 +50,7 @@ def rank_within_groups(df: DataFrame, group: str, order: list[str], out: str = "
     g = F.struct(F.col(group).alias("g")).alias("_grp")
     keyed = df.withColumn("_grp", g)
     ranked = global_rank(keyed, ["_grp", *order], "_grank")
-    firsts = ranked.groupBy("_grp").agg(F.min("_grank").alias("_first"))
-    return (lookup_join(ranked, firsts, "_grp", "inner")
+    firsts = ranked.groupBy("_grp").agg(F.min("_grank").alias("_first")).checkpoint(eager=True)
+    return (lookup_join(ranked, firsts, "_grp", "inner", count_first=True)
             .withColumn(out, F.col("_grank") - F.col("_first") + 1)
             .drop("_grank", "_first", "_grp"))
