@@ -1,6 +1,6 @@
 """Assembly of the modelling table from matched turnarounds, plan features and weather.
 
-Rules (the original merge step was never written, so these are this library's design):
+Rules of the merge:
 
 * a turnaround is an ADS-B ground visit matched one-to-one with a radar turnaround;
 * its callsign is the last callsign the aircraft transmitted during the visit;

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs as a second, independent statement of their results.
+"""SQL kept beside the jobs as a second, independent statement of their results.
 
 Each ``<name>.sql`` file in this folder is a DuckDB query over the raw tables (registered as views
 under their table names). ``{{other}}`` inside a file includes ``other.sql`` as a subquery, so
