@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groundtime.operators import features as fx
 from groundtime.operators.preparation import Preparation
-from groundtime.plans.common import source, stays
+from groundtime.plans.common import materialise, source, stays
 from groundtime.session import work_dir
 
 # Numeric stay columns the scaling jobs transform.
@@ -21,7 +21,9 @@ SCALED_COLUMNS = ["turnaroundtime_s", "cloud_height_layer_0", "windspeed_kts", "
 def sparse_columns(spark: SparkSession, tables_dir: str, threshold: float = 0.35) -> DataFrame:
     """Non-null count per training column and whether it is filled enough to keep."""
     fitted = fx.sparse_column_fit(source(spark, tables_dir, "stay_train"), threshold)
-    return spark.createDataFrame(fitted, "column_name string, non_null bigint, kept boolean")
+    table = spark.createDataFrame(fitted, "column_name string, non_null bigint, kept boolean")
+    # the fitted list is stored so new rows can be given the same columns
+    return materialise(spark, table, "sparse_columns")
 
 
 def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +43,20 @@ def calendar_cyclic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scaled(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     both = stays(spark, tables_dir)
     scaler = fx.AffineScaler.fit(both.where(F.col("split") == "train"), SCALED_COLUMNS, kind)
+    save_scaler(spark, scaler, work_dir(spark, f"scaler_{kind}"))
     return scaler.transform(both).select("unnamed_0_2", "split", *SCALED_COLUMNS)
 
 
+def save_scaler(spark: SparkSession, scaler: fx.AffineScaler, path: str) -> None:
+    """Store a fitted scaler's statistics (one JSON line) for reuse on new rows."""
+    spark.createDataFrame([(scaler.to_json(),)], "stats string").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
+def load_scaler(spark: SparkSession, path: str) -> fx.AffineScaler:
+    return fx.AffineScaler.from_json(spark.read.text(path).first()[0])
+
+
 def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scaled(spark, tables_dir, "minmax")
 
