@@ -66,7 +66,8 @@ def assemble_turnarounds(matched: DataFrame, visits: DataFrame, messages: DataFr
                          plan_features: DataFrame, weather: DataFrame,
                          period_start: str | None = None, plan_tolerance_s: int = 6 * HOUR,
                          max_age_s: int = 3 * HOUR) -> DataFrame:
-    """The modelling table: one row per matched turnaround with plan and weather columns.
+    """The modelling table: one row per matched turnaround with plan and weather columns, in the
+    stay-table layout plus ``airport`` (the plan's origin, where the aircraft stood).
 
     ``matched`` are matched pairs (``Hexcode``, ``ADSBStartTime``, ``ADSBTimeDiff``, ...),
     ``visits`` the ADS-B visits they came from, ``messages`` cleaned ground messages with
@@ -101,4 +102,4 @@ def assemble_turnarounds(matched: DataFrame, visits: DataFrame, messages: DataFr
         ts("StartTime").alias("start_datetime"), ts("EndTime").alias("end_datetime"),
         F.col("Hexcode").alias("mode_s_hex"), "callsign", "flight_type", "haul_type", "Class",
         "cloud_quant_layer_0", "cloud_height_layer_0", "windspeed_kts", "base_viz_m", "temp_c",
-        "qnh_hpa", F.lit(None).cast("double").alias("gust_kts"))
+        "qnh_hpa", F.lit(None).cast("double").alias("gust_kts"), F.col("origin").alias("airport"))

@@ -160,3 +160,13 @@ def approx_distinct_per_day(raw_messages: DataFrame, rsd: float = 0.02) -> DataF
          .where(F.col("hex").isNotNull() & F.col("t").isNotNull()))
     return (m.groupBy(F.to_date(F.timestamp_seconds("t")).alias("day"))
             .agg(F.approx_count_distinct("hex", rsd).alias("aircraft")))
+
+
+def stats_by_airport_month(turns: DataFrame) -> DataFrame:
+    """Per airport and UTC month of the stay start: stays, mean, exact median and 90th percentile
+    of ground time, from an assembled turnaround table (``airport``, ``start_datetime``)."""
+    month = F.trunc(F.to_date(F.try_to_timestamp(F.col("start_datetime"),
+                                                 F.lit("yyyy-MM-dd HH:mm:ss"))), "month")
+    data = (turns.where(F.col("turnaroundtime_s").isNotNull())
+            .select("airport", month.alias("month"), "turnaroundtime_s"))
+    return stats_by_group(data, ("airport", "month"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.operators import cleaning, flightplans as fp, matching, turnarounds
+from groundtime.operators import cleaning, flightplans as fp, matching, stays, turnarounds
 from groundtime.operators.assembly import assemble_turnarounds
 from groundtime.operators.shuffles import random_split
 from groundtime.plans.common import materialise, source
@@ -37,3 +37,8 @@ def split_train_test(spark: SparkSession, tables_dir: str, fraction: float = 0.8
     split = random_split(table, fraction, seed)
     split.write.mode("overwrite").partitionBy("split").parquet(f"{base}/split")
     return spark.read.parquet(f"{base}/split")
+
+
+def turnaround_stats_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ground-time statistics of matched turnarounds per airport and month."""
+    return stays.stats_by_airport_month(assemble_turnaround_table(spark, tables_dir))
