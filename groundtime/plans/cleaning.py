@@ -46,7 +46,8 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
     """Clean radar, ADS-B, weather and plans; write each to ``out_dir/<source>``; report counts.
 
     ``paths`` maps ``radar``, ``adsb``, ``met`` and ``plan`` to raw table paths; a missing input
-    raises before any work starts. Each table is written with overwrite semantics through the
+    raises before any work starts. Radar and ADS-B stages are partitioned by UTC day (messages
+    without a time land in the null-day partition). Each table is written with overwrite semantics through the
     commit protocol, so a restarted job rewrites rather than duplicates. A complete cleaned
     ADS-B table already at ``out_dir/adsb`` is reused when ``reuse_adsb`` is set.
     """
@@ -59,6 +60,11 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
         "met": lambda df: cleaning.clean_met_observations(df, max_wind_kts=max_wind_kts),
         "plan": cleaning.clean_flight_plans,
     }
+    # telemetry stages are partitioned by UTC day so later jobs prune to the days they need
+    # and rows are range-partitioned by (day, time) first, so each task writes a contiguous time
+    # span (few files per day, time-ordered within files) and no single day lands in one task
+    day_of = {"radar": (F.to_date("datetime_utc"), "unix_time"),
+              "adsb": (F.to_date(F.timestamp_seconds("UnixTime")), "UnixTime")}
     rows = []
     for key in ("radar", "adsb", "met", "plan"):
         target = f"{out_dir}/{key}"
@@ -69,7 +75,13 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
         seen, kept = Observation(f"{key}_in"), Observation(f"{key}_out")
         source_rows = raw[key].observe(seen, F.count(F.lit(1)).alias("n"))
         cleaned = cleaners[key](source_rows).observe(kept, F.count(F.lit(1)).alias("n"))
-        write_stage(cleaned, target)
+        if key in day_of:
+            day, time_col = day_of[key]
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            laid_out = cleaned.withColumn("day", day).repartitionByRange(n, "day", time_col)
+            write_stage(laid_out, target, partition_by=["day"])
+        else:
+            write_stage(cleaned, target)
         rows.append((key, seen.get["n"], kept.get["n"]))
     return spark.createDataFrame(rows, "source string, rows_in bigint, rows_out bigint")
 
