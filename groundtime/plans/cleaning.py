@@ -71,18 +71,18 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
         if key == "adsb" and reuse_adsb and stage_exists(spark, target):
             rows.append((key, raw[key].count(), read_stage(spark, target).count()))
             continue
-        # rows read and rows written are observed during the write itself: one pass per source
-        seen, kept = Observation(f"{key}_in"), Observation(f"{key}_out")
-        source_rows = raw[key].observe(seen, F.count(F.lit(1)).alias("n"))
-        cleaned = cleaners[key](source_rows).observe(kept, F.count(F.lit(1)).alias("n"))
+        # rows written are observed during the write itself (above any re-partitioning, whose
+        # sampling pass would otherwise be counted too); rows read come from a count, which a
+        # Parquet scan answers from file metadata
+        kept = Observation(f"{key}_out")
+        cleaned = cleaners[key](raw[key])
         if key in day_of:
             day, time_col = day_of[key]
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            laid_out = cleaned.withColumn("day", day).repartitionByRange(n, "day", time_col)
-            write_stage(laid_out, target, partition_by=["day"])
-        else:
-            write_stage(cleaned, target)
-        rows.append((key, seen.get["n"], kept.get["n"]))
+            cleaned = cleaned.withColumn("day", day).repartitionByRange(n, "day", time_col)
+        cleaned = cleaned.observe(kept, F.count(F.lit(1)).alias("n"))
+        write_stage(cleaned, target, partition_by=["day"] if key in day_of else None)
+        rows.append((key, raw[key].count(), kept.get["n"]))
     return spark.createDataFrame(rows, "source string, rows_in bigint, rows_out bigint")
 
 
