@@ -29,17 +29,24 @@ class Preparation:
     kept_numeric: list[str]
     scaler: fx.AffineScaler
     second_sin: str = "sin"
+    end_features: bool = True
+
+    @property
+    def calendar_columns(self) -> list[str]:
+        return [c for c in fx.CALENDAR_COLUMNS if self.end_features or not c.startswith("end_")]
 
     @property
     def feature_columns(self) -> list[str]:
-        return CODE_COLUMNS + self.kept_numeric + fx.CALENDAR_COLUMNS
+        return CODE_COLUMNS + self.kept_numeric + self.calendar_columns
 
     @staticmethod
     def fit(train: DataFrame, test: DataFrame | None = None, scaler: str = "minmax",
             level: float = 1.0, threshold: float = 0.35, bounds_from: str = "both",
-            second_sin: str = "sin") -> "Preparation":
+            second_sin: str = "sin", end_features: bool = True) -> "Preparation":
         """Fit on the stays: bounds from both splits (``bounds_from="train"`` for train only),
-        everything else from the kept training rows."""
+        everything else from the kept training rows. ``end_features=False`` leaves out the
+        calendar features of the stay end, which together with the start nearly spell out the
+        ground time itself."""
         both = stack_splits(train, test) if test is not None else train.withColumn("split", F.lit("train"))
         bounds = fx.trim_bounds(both if bounds_from == "both" else
                                 both.where(F.col("split") == "train"), level)
@@ -49,16 +56,17 @@ class Preparation:
         numeric = kept_train.select(*[nan_to_null(F.col(s)).alias(d) for s, d in NUMERIC_COLUMNS])
         sparse = fx.sparse_column_fit(numeric, threshold)
         kept_numeric = [name for name, _, keep in sparse if keep]
-        unscaled = _assemble(kept_train, codes, kept_numeric, second_sin)
-        cols = [LABEL] + CODE_COLUMNS + kept_numeric + fx.CALENDAR_COLUMNS
+        unscaled = _assemble(kept_train, codes, kept_numeric, second_sin, end_features)
+        cols = [c for c in unscaled.columns if c not in (KEY, "split")]
         fitted = fx.AffineScaler.fit(unscaled, cols, scaler)
         kept_train.unpersist()
-        return Preparation(bounds, codes, kept_numeric, fitted, second_sin)
+        return Preparation(bounds, codes, kept_numeric, fitted, second_sin, end_features)
 
     def transform(self, stays: DataFrame, trim: bool = True) -> DataFrame:
         """Prepared rows of ``stays`` (needs ``split``): trimmed, coded, filled and scaled."""
         rows = fx.trim_outliers(stays, bounds=self.bounds) if trim else stays
-        return self.scaler.transform(_assemble(rows, self.codes, self.kept_numeric, self.second_sin))
+        return self.scaler.transform(_assemble(rows, self.codes, self.kept_numeric, self.second_sin,
+                                               self.end_features))
 
     def label_to_seconds(self, col):
         return self.scaler.inverse_column(LABEL, col)
@@ -66,7 +74,8 @@ class Preparation:
     def save(self, path: str, spark: SparkSession) -> None:
         self.codes.save(f"{path}/codes")
         meta = {"bounds": self.bounds, "kept_numeric": self.kept_numeric,
-                "scaler": self.scaler.to_json(), "second_sin": self.second_sin}
+                "scaler": self.scaler.to_json(), "second_sin": self.second_sin,
+                "end_features": self.end_features}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/meta")
 
@@ -75,13 +84,14 @@ class Preparation:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         return Preparation(tuple(meta["bounds"]), fx.CategoryCodes.load(spark, f"{path}/codes"),
                            meta["kept_numeric"], fx.AffineScaler.from_json(meta["scaler"]),
-                           meta["second_sin"])
+                           meta["second_sin"], meta.get("end_features", True))
 
 
 def _assemble(rows: DataFrame, codes: fx.CategoryCodes, kept_numeric: list[str],
-              second_sin: str) -> DataFrame:
+              second_sin: str, end_features: bool = True) -> DataFrame:
     coded = codes.transform(rows)
-    cal = fx.calendar_features(coded, second_sin)
+    cal = {k: v for k, v in fx.calendar_features(coded, second_sin).items()
+           if end_features or not k.startswith("end_")}
     numeric = {d: nan_to_null(F.col(s)) for s, d in NUMERIC_COLUMNS if d in kept_numeric}
     cols = [F.col(KEY), F.col("split"), F.col(fx.TARGET).alias(LABEL)]
     cols += [F.col(c) for c in CODE_COLUMNS]

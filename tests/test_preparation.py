@@ -97,3 +97,20 @@ def test_approx_percentiles_rank_error(spark):
         assert below >= (r["q"] / 100 - 0.01) * n and above >= (1 - r["q"] / 100 - 0.01) * n
         assert r["value"] in set(vals)
     assert not math.isnan(n)
+
+
+def test_preparation_without_end_features_and_reload(spark, small_dir, tmp_path):
+    from groundtime.operators.preparation import Preparation
+    from groundtime.operators.stays import stack_splits
+    from groundtime.plans.common import source
+    train, test = source(spark, small_dir, "stay_train"), source(spark, small_dir, "stay_test")
+    prep = Preparation.fit(train, test, scaler="standard", end_features=False)
+    assert not [c for c in prep.feature_columns if c.startswith("end_")]
+    prepared = prep.transform(stack_splits(train, test))
+    assert set(prepared.columns) == {"unnamed_0_2", "split", "tt_s", *prep.feature_columns}
+    prep.save(str(tmp_path / "prep"), spark)
+    again = Preparation.load(spark, str(tmp_path / "prep"))
+    assert again.feature_columns == prep.feature_columns and again.scaler.stats == prep.scaler.stats
+    a = {r["unnamed_0_2"]: r["tt_s"] for r in prepared.collect()}
+    b = {r["unnamed_0_2"]: r["tt_s"] for r in again.transform(stack_splits(train, test)).collect()}
+    assert a == b
