@@ -93,12 +93,15 @@ def clean_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_all_job(spark, paths, work_dir(spark, "clean_all"))
 
 
-def stack_folder_by_name(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+def stack_folder_by_name(spark: SparkSession, folder: str, fmt: str = "csv",
+                         schema: str | None = None) -> DataFrame:
     """Read every file of a folder (for example one per month) and stack them by column name.
 
     Files are grouped by header so that one scan never binds columns by position across files
     with different orders; the groups are then unioned by name, missing columns becoming null.
-    Only each file's header line is read to group them; the data is read once, by name.
+    Only each file's header line is read to group them; the data is read once, by name. Pass
+    ``schema`` (a DDL string naming the columns' types) to skip type inference, which costs an
+    extra pass over large files; without it types are inferred per header group.
     """
     if fmt != "csv":
         return spark.read.option("mergeSchema", True).format(fmt).load(folder)
@@ -106,8 +109,15 @@ def stack_folder_by_name(spark: SparkSession, folder: str, fmt: str = "csv") ->
     for path in list_files(spark, folder):
         header = tuple(spark.read.option("header", True).csv(path).columns)
         groups.setdefault(header, []).append(path)
-    frames = [spark.read.option("header", True).option("inferSchema", True).csv(files)
-              for files in groups.values()]
+    frames = []
+    for header, files in groups.items():
+        reader = spark.read.option("header", True)
+        if schema:
+            types = _ddl_types(spark, schema)
+            reader = reader.schema(", ".join(f"`{c}` {types.get(c, 'string')}" for c in header))
+        else:
+            reader = reader.option("inferSchema", True)
+        frames.append(reader.csv(files))
     if not frames:
         raise FileNotFoundError(f"no files in {folder}")
     out = frames[0]
@@ -131,3 +141,9 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
             if entry.isFile() and not name.startswith(("_", ".")):
                 out.append(entry.getPath().toString())
     return sorted(out)
+
+
+def _ddl_types(spark: SparkSession, ddl: str) -> dict[str, str]:
+    """Column name to type text of a DDL schema string."""
+    from pyspark.sql.types import _parse_datatype_string
+    return {f.name: f.dataType.simpleString() for f in _parse_datatype_string(ddl).fields}

@@ -95,3 +95,12 @@ def test_missing_input_raises(spark, tmp_path):
     from groundtime.sources.tables import read_table
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "absent.parquet"), "radar_returns")
+
+
+def test_stack_folder_with_declared_types(spark, tmp_path):
+    from groundtime.plans.cleaning import stack_folder_by_name
+    (tmp_path / "m1.csv").write_text("x,y\n1,a\n")
+    (tmp_path / "m2.csv").write_text("y,x\nb,2\n")
+    out = stack_folder_by_name(spark, str(tmp_path), schema="x bigint, y string")
+    assert dict(out.dtypes) == {"x": "bigint", "y": "string"}
+    assert sorted((r["x"], r["y"]) for r in out.collect()) == [(1, "a"), (2, "b")]
