@@ -111,8 +111,9 @@ def percentile_values(df: DataFrame, value: str, qs: list[float]) -> dict[float,
 def approx_percentiles(df: DataFrame, value: str, qs: list[int],
                        relative_error: float = 0.01) -> DataFrame:
     """Approximate percentiles with rank error at most ``relative_error * n``; each result is an
-    input value. One sketch of size about ``1 / relative_error`` per partition, merged once."""
-    accuracy = int(round(1.0 / relative_error))
+    input value. One sketch per partition, merged once; the sketch is sized for half the allowed
+    error, so merging rounding never pushes a result past the bound."""
+    accuracy = int(round(2.0 / relative_error))
     v = F.col(value).cast("double")
     data = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     fr = [q / 100.0 for q in qs]
