@@ -9,6 +9,7 @@ PLAN_SCHEMA = ("unnamed_0 bigint, callsign string, origin string, dest string, m
 
 
 def _airports(spark):
+    # made-up airports and coordinates for the test
     rows = [(1, "EGXA", 0.0, 0.0), (2, "EGXB", 0.0, 8.99), (3, "LFXC", 0.0, 9.0), (4, "EGXB", 0.0, 50.0)]
     return spark.createDataFrame([(i, c, "n", "t", "GB", la, lo, None) for i, c, la, lo in rows],
                                  "airport_id bigint, icao_code string, airport_name string, airport_type string, "
@@ -16,6 +17,7 @@ def _airports(spark):
 
 
 def _plans(spark, rows):
+    # made-up flight plans for the test
     return spark.createDataFrame([(i, cs, o, d, mc, "A320", "2023-01-01 10:00:00", "2023-01-01 08:00:00", "[a", "255")
                                   for i, (cs, o, d, mc) in enumerate(rows)], PLAN_SCHEMA)
 

@@ -25,6 +25,7 @@ def _radar(spark, rows):
               "track_number int, flight_level double, ground_speed_kts double, sensor_id string")
 
 
+# made-up aircraft returns and messages for the test
 BASE = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc).timestamp()
 RADAR_CASES = [("A", 0, -5), ("A", 1800, 7), ("B", 0, -5), ("B", 600, 0), ("B", 2000, 4),
                ("C", 0, -3), ("C", 500, None), ("C", 900, 2), ("D", 0, -3), ("D", 899, 2),
