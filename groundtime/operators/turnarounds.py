@@ -7,10 +7,13 @@ the ADS-B default address shared by ground transmitters) spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.operators.joins import lookup_join
+from groundtime.operators.percentiles import exact_percentiles
 from groundtime.operators.sequence import with_previous
 
 MIN_TT = 900
@@ -111,3 +114,17 @@ def cumulative_ground_time(messages: DataFrame, thresh: int = GAP, min_tt: int =
                 .agg(F.min(F.struct("Hexcode", "EndTime", "Turnaround")).alias("b")))
         return best.select("b.Hexcode", "b.Turnaround", "StartTime", "b.EndTime")
     raise ValueError("key must be 'hex_start' or 'start'")
+
+
+def visit_gap_sensitivity(messages: DataFrame, gaps=(1800, 3600, 7200), min_tt: int = MIN_TT,
+                          max_tt: int = MAX_TT) -> DataFrame:
+    """Ground visits and their median length for several split gaps, to choose the gap.
+
+    One row per gap: ``visits`` counts the visits of ``min_tt`` to ``max_tt`` seconds and
+    ``median_s`` is their exact median length.
+    """
+    parts = [ground_visits(messages, g, min_tt, max_tt).withColumn("gap", F.lit(int(g))) for g in gaps]
+    visits = reduce(DataFrame.unionByName, parts)
+    counts = visits.groupBy("gap").agg(F.count("*").alias("visits"))
+    median = exact_percentiles(visits, "Turnaround", [50], ["gap"]).select("gap", F.col("value").alias("median_s"))
+    return counts.join(median, "gap", "left").select(F.col("gap").cast("int"), "visits", "median_s")

@@ -47,3 +47,8 @@ def cumulative_ground_time_table(spark: SparkSession, tables_dir: str, out: str
 def cumulative_ground_time_by_hex(spark: SparkSession, tables_dir: str,
                                   out: str | None = None) -> DataFrame:
     return cumulative_ground_time_table(spark, tables_dir, out, key="hex_start")
+
+
+def visit_gap_sensitivity(spark: SparkSession, tables_dir: str, gaps=(1800, 3600, 7200)) -> DataFrame:
+    """Visit counts and median lengths of ADS-B ground visits for several split gaps."""
+    return turnarounds.visit_gap_sensitivity(ground_messages(spark, tables_dir), gaps)

@@ -104,3 +104,13 @@ def test_plain_lag_matches_on_random_busy_key(spark):
     w = Window.partitionBy("k").orderBy("t", "id")
     want = {r["id"]: r["p"] for r in df.select("id", F.lag("id").over(w).alias("p")).collect()}
     assert got == want
+
+
+def test_visit_gap_sensitivity(spark):
+    # made-up ground messages for the test
+    rows = [("A", t) for t in (0, 1000, 2900, 6000, 7000, 20000, 21000)]
+    out = {r["gap"]: (r["visits"], r["median_s"]) for r in
+           turnarounds.visit_gap_sensitivity(_messages(spark, rows), (1800, 3600, 7200)).collect()}
+    # 1800: [0,2900] (2900 s) and [6000,7000] (1000 s) and [20000,21000] (1000 s)
+    # 3600: [0,7000] and [20000,21000]; 7200: [0,7000], then 13000 s apart: [20000,21000]
+    assert out == {1800: (3, 1000.0), 3600: (2, 4000.0), 7200: (2, 4000.0)}
