@@ -41,3 +41,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
+
+
+def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose hash over all columns is in ``marks.mark``; equal rows stay together."""
+    named = docs.select(F.xxhash64(*docs.columns).alias("mark"), F.struct("*").alias("doc"))
+    return named.join(marks, "mark", "left_semi").select("doc.*")
