@@ -55,8 +55,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     key, exactly one of them is kept. An empty table gives an empty result.
     """
     recipes = stored(chunk_recipes(docs, key, text))
-    groups = recipes.groupBy("recipe").agg(
-        F.min(F.struct("key", "row")).alias("first"), F.count("*").alias("group_size"))
+    groups = stored(recipes.groupBy("recipe").agg(
+        F.min(F.struct("key", "row")).alias("first"), F.count("*").alias("group_size")))
     return recipes.join(groups, "recipe").select(
         F.col("key").alias(key), F.col("first.key").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
