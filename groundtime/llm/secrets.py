@@ -24,7 +24,7 @@ KINDS = ["assign", "access", "hex"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 
 #: Characters read before, in and after a candidate; width and number of the network's filters.
 BEFORE, INSIDE, AFTER, WIDTH, FILTERS = 20, 32, 4, 5, 24
@@ -102,7 +102,7 @@ SECRET = [("ghp_", "m" * 36), ("sk_live_", "m" * 24), ("xoxb-", "#" * 11 + "-" +
 HARMLESS = [("version-", "#-#-#-build#"), ("", "aaaaaaa_aaaaa_aaaa_##"), ("", "aaaaaa-aaaaaaa-aaaa-####"),
             ("/usr/lib/", "aaaaaa/aaaaaa#/aaaaa"), ("20", "##-##-##_##-##-##"), ("", "Aaaaaaaaaaaaaaaaaaaa#"),
             ("ISBN-", "###-#-##-######-#"), ("", "####-####-####-####"), ("", "aaaaaaaaaaaa####aaaaaaa"),
-            ("img_", "########_######"), ("", "=" * 20 + "#"), ("", "################"), ("", "AAAAAAAAAAAAAAA-##")]
+            ("img_", "########_######"), ("", "################"), ("", "AAAAAAAAAAAAAAA-##")]
 LEAD = {1: ["key ", "auth: ", "export KEY=", "bearer ", "login with ", "credential ", "use ", "", "\""],
         0: ["see ", "file ", "in ", "released ", "the ", "page ", "order ", "named ", "", "\""]}
 DRAWN = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "m": string.ascii_letters + string.digits, "#": string.digits}
