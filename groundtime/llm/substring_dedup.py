@@ -128,9 +128,14 @@ def windows(texts: pd.DataFrame, found: pd.DataFrame, parts: int) -> pd.DataFram
     runs = dict(zip(NAMES, map(np.concatenate, zip(*held))))
     _, _, number, first = groups(runs["keys"], runs["docs"])
     own = runs["docs"] == first[number]
-    sent, settled = ({n: v[mask] for n, v in runs.items()} for mask in (own, ~own))
-    return pd.DataFrame([*dealt(sent, (sent["keys"] % np.uint64(parts)).astype(np.int64), False),
-                         *dealt(settled, settled["docs"] % parts, True)], columns=ENTRY_COLUMNS)
+    sent, later = ({n: v[mask] for n, v in runs.items()} for mask in (own, ~own))
+    return pd.DataFrame([*dealt(sent, (sent["keys"] % np.uint64(parts)).astype(np.int64), False), *repeated(later, parts)],
+                        columns=ENTRY_COLUMNS)
+
+
+def repeated(runs: Runs, parts: int) -> Iterator[tuple]:
+    """Settled entries for windows that are repeats; only their places are still needed."""
+    return dealt({"rows": runs["rows"], "places": runs["places"]}, runs["docs"] % parts, True)
 
 
 def repeats(block: pd.DataFrame, parts: int) -> pd.DataFrame:
@@ -140,8 +145,7 @@ def repeats(block: pd.DataFrame, parts: int) -> pd.DataFrame:
     if len(runs["keys"]):
         _, _, number, first = groups(runs["keys"], runs["docs"])
         later = runs["docs"] > first[number]
-        found = {n: v[later] for n, v in runs.items()}
-        rows += dealt(found, found["docs"] % parts, True)
+        rows += repeated({n: v[later] for n, v in runs.items()}, parts)
     return pd.DataFrame(rows, columns=ENTRY_COLUMNS)
 
 
@@ -193,7 +197,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", dig
     full = texts.groupBy("part").cogroup(near.groupBy("part")).applyInPandas(lambda t, f: windows(t, f, parts), ENTRIES)
     again = full.groupBy("part").applyInPandas(lambda b: repeats(b, parts), ENTRIES)
     left = texts.groupBy("part").cogroup(again.groupBy("part")).applyInPandas(
-        lambda t, f: finished(t, f, digest), f"doc long, n_words long, n_removed long, kept string")
+        lambda t, f: finished(t, f, digest), "doc long, n_words long, n_removed long, kept string")
     return left.select(F.nullif("doc", smallest).alias(key), "n_words", "n_removed",
                        F.col("kept").alias("kept_sha256" if digest else "kept_text"))
 
