@@ -2,8 +2,8 @@
 
 Strict patterns find assigned passwords and tokens, access keys and long hex strings. Every other
 long string that mixes letters and digits is a candidate too. A small convolutional network reads
-its characters with those around it and scores it; the threshold is the highest that still finds
-``RECALL`` of the held-out credentials. Spans of the strict rules always stay.
+its characters with those around it and scores it; the threshold is set to find at least ``RECALL``
+of the held-out credentials. Spans of the strict rules always stay.
 """
 
 from __future__ import annotations
@@ -121,12 +121,14 @@ def labelled_strings(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_network(size: int = 4000, seed: int = 11) -> tuple[Weights, float]:
-    """The trained network and the highest threshold that finds ``RECALL`` of held-out credentials."""
+    """The trained network and its threshold, which finds at least ``RECALL`` of the held-out
+    credentials. Where harmless strings all score lower still, it lies halfway to the highest."""
     symbols, labels = labelled_strings(size, seed)
     held_out = np.arange(size) % 8 < 2
     weights = train(symbols[~held_out], labels[~held_out], seed)
-    positive = np.sort(forward(weights, symbols[held_out])[0][labels[held_out] == 1])
-    return weights, float(positive[int(len(positive) * (1 - RECALL))])
+    scores, secret = forward(weights, symbols[held_out])[0], labels[held_out] == 1
+    highest = np.quantile(scores[secret], 1 - RECALL)
+    return weights, float(min(highest, (highest + scores[~secret].max()) / 2))
 
 
 def kind_of(text: str, start: int, end: int) -> int:
