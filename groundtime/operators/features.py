@@ -28,11 +28,12 @@ TARGET = "turnaroundtime_s"
 
 def trim_bounds(stays: DataFrame, level: float = 1.0, target: str = TARGET) -> tuple[float, float]:
     """Upper cut at percentile ``100 - level`` of all targets, then lower cut at percentile
-    ``level`` of the targets below that cut (the lower bound is recomputed after the first cut)."""
+    ``level`` of the targets below that cut (the lower bound is recomputed after the first cut).
+    Without targets below the upper cut both cuts are equal, so that nothing lies between them."""
     data = stays.where(F.col(target).isNotNull())
-    upper = percentile_values(data, target, [100 - level])[float(100 - level)]
+    upper = percentile_values(data, target, [100 - level]).get(float(100 - level), 0.0)
     below = data.where(F.col(target) < upper)
-    lower = percentile_values(below, target, [level])[float(level)]
+    lower = percentile_values(below, target, [level]).get(float(level), upper)
     return upper, lower
 
 

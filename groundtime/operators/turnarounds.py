@@ -89,14 +89,16 @@ def cumulative_ground_time(messages: DataFrame, thresh: int = GAP, min_tt: int =
     ``min_tt <= Turnaround <= min(thresh, max_tt)`` are kept, then deduplicated: ``key="hex_start"``
     keeps the smallest ``EndTime`` per aircraft and start; ``key="start"`` keeps one row per start
     second across all aircraft (smallest address, then smallest end), as a table keyed on the
-    start time alone would. Only messages within the window after the first one can qualify, so
-    the rest are filtered out before the ordering step.
+    start time alone would. Only messages within the window after the first one can qualify. They
+    are found by address and hour, so the messages of one address are spread by time throughout.
     """
     upper = min(thresh, max_tt)
     m = _timed_messages(messages)
     first = m.groupBy("HexCode").agg(F.min("UnixTime").alias("first_time"))
-    m = lookup_join(m, first, "HexCode", "inner").where(
-        F.col("UnixTime") - F.col("first_time") <= upper)
+    hours = F.sequence(F.floor(F.col("first_time") / 3600), F.floor((F.col("first_time") + upper) / 3600))
+    m = lookup_join(m.withColumn("hour", F.floor(F.col("UnixTime") / 3600)),
+                    first.withColumn("hour", F.explode(hours)), ["HexCode", "hour"], "inner").where(
+        F.col("UnixTime") - F.col("first_time") <= upper).drop("hour")
     p = with_previous(m, "HexCode", "UnixTime", "row_id", ["UnixTime"],
                       bucket_seconds=bucket_seconds)
     rows = (p.where(F.col("prev").isNotNull())

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from groundtime.operators import cleaning
 from groundtime.plans.common import materialise, source
 from groundtime.session import pin_utc, work_dir
+from groundtime.sources.csvfiles import numbers_typed, read_csv
 from groundtime.sources.stages import read_stage, stage_exists, write_stage
 from groundtime.sources.tables import read_table, table_path
 
@@ -32,20 +34,21 @@ def clean_met_table(spark: SparkSession, tables_dir: str, out: str | None = None
 
 def clean_plan_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Flight plans with closed route lists and sentinel codes nulled."""
-    df = cleaning.clean_flight_plans(source(spark, tables_dir, "flight_plans"))
+    df = cleaning.clean_flight_plans(source(spark, tables_dir, "flight_plans", keep_extra=True))
     return materialise(spark, df, "clean_plans", out)
 
 
 def met_without_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather reports with every all-null column removed, other values unchanged."""
-    return cleaning.drop_empty_columns(source(spark, tables_dir, "met_obs"))
+    return cleaning.drop_empty_columns(source(spark, tables_dir, "met_obs", keep_extra=True))
 
 
 def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
-                  reuse_adsb: bool = True, max_wind_kts: float = 50.0) -> DataFrame:
+                  reuse_adsb: bool = True, max_wind_kts: float = 50.0,
+                  fmt: str = "parquet") -> DataFrame:
     """Clean radar, ADS-B, weather and plans; write each to ``out_dir/<source>``; report counts.
 
-    ``paths`` maps ``radar``, ``adsb``, ``met`` and ``plan`` to raw table paths; a missing input
+    ``paths`` maps ``radar``, ``adsb``, ``met`` and ``plan`` to raw tables in format ``fmt`` (Parquet or CSV); a missing input
     raises before any work starts. Radar and ADS-B stages are partitioned by UTC day (messages
     without a time land in the null-day partition). Each table is written with overwrite semantics through the
     commit protocol, so a restarted job rewrites rather than duplicates. A complete cleaned
@@ -53,7 +56,7 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
     """
     pin_utc(spark)
     names = {"radar": "radar_returns", "adsb": "adsb_messages", "met": "met_obs", "plan": "flight_plans"}
-    raw = {k: read_table(spark, paths[k], names[k]) for k in names}
+    raw = {k: read_table(spark, paths[k], names[k], fmt) for k in names}
     cleaners = {
         "radar": cleaning.clean_radar_returns,
         "adsb": cleaning.clean_adsb_messages,
@@ -61,8 +64,9 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
         "plan": cleaning.clean_flight_plans,
     }
     # telemetry stages are partitioned by UTC day so later jobs prune to the days they need
-    # and rows are range-partitioned by (day, time) first, so each task writes a contiguous time
-    # span (few files per day, time-ordered within files) and no single day lands in one task
+    # and rows are range-partitioned by (day, time, row) first, so each task writes a contiguous
+    # time span (few files per day, time-ordered within files) and neither a single day nor the
+    # messages without a time land in one task
     day_of = {"radar": (F.to_date("datetime_utc"), "unix_time"),
               "adsb": (F.to_date(F.timestamp_seconds("UnixTime")), "UnixTime")}
     rows = []
@@ -79,7 +83,7 @@ def clean_all_job(spark: SparkSession, paths: dict[str, str], out_dir: str,
         if key in day_of:
             day, time_col = day_of[key]
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            cleaned = cleaned.withColumn("day", day).repartitionByRange(n, "day", time_col)
+            cleaned = cleaned.withColumn("day", day).repartitionByRange(n, "day", time_col, "row_id")
         cleaned = cleaned.observe(kept, F.count(F.lit(1)).alias("n"))
         write_stage(cleaned, target, partition_by=["day"] if key in day_of else None)
         rows.append((key, raw[key].count(), kept.get["n"]))
@@ -97,53 +101,14 @@ def stack_folder_by_name(spark: SparkSession, folder: str, fmt: str = "csv",
                          schema: str | None = None) -> DataFrame:
     """Read every file of a folder (for example one per month) and stack them by column name.
 
-    Files are grouped by header so that one scan never binds columns by position across files
-    with different orders; the groups are then unioned by name, missing columns becoming null.
-    Only each file's header line is read to group them; the data is read once, by name. Pass
-    ``schema`` (a DDL string naming the columns' types) to skip type inference, which costs an
-    extra pass over large files; without it types are inferred per header group.
+    Pass ``schema`` (a DDL string naming the columns' types) to cast the columns of CSV files,
+    values that don't fit becoming null; other columns stay text. Without it, columns that hold
+    nothing but plain numbers in all files become numbers, which takes one more pass.
     """
     if fmt != "csv":
         return spark.read.option("mergeSchema", True).format(fmt).load(folder)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path in list_files(spark, folder):
-        header = tuple(spark.read.option("header", True).csv(path).columns)
-        groups.setdefault(header, []).append(path)
-    frames = []
-    for header, files in groups.items():
-        reader = spark.read.option("header", True)
-        if schema:
-            types = _ddl_types(spark, schema)
-            reader = reader.schema(", ".join(f"`{c}` {types.get(c, 'string')}" for c in header))
-        else:
-            reader = reader.option("inferSchema", True)
-        frames.append(reader.csv(files))
-    if not frames:
-        raise FileNotFoundError(f"no files in {folder}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Data files under ``folder`` (a path or glob; matched folders are listed one level deep),
-    hidden and marker files skipped, sorted by path."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    matched = fs.globStatus(path) or []
-    out = []
-    for status in matched:
-        entries = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
-        for entry in entries:
-            name = entry.getPath().getName()
-            if entry.isFile() and not name.startswith(("_", ".")):
-                out.append(entry.getPath().toString())
-    return sorted(out)
-
-
-def _ddl_types(spark: SparkSession, ddl: str) -> dict[str, str]:
-    """Column name to type text of a DDL schema string."""
-    from pyspark.sql.types import _parse_datatype_string
-    return {f.name: f.dataType.simpleString() for f in _parse_datatype_string(ddl).fields}
+    stacked = read_csv(spark, folder)
+    if not schema:
+        return numbers_typed(stacked)
+    types = {f.name: f.dataType for f in StructType.fromDDL(schema).fields}
+    return stacked.select(*[F.col(f"`{c}`").try_cast(types.get(c, "string")).alias(c) for c in stacked.columns])

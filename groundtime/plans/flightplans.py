@@ -13,16 +13,17 @@ from groundtime.sources.tables import read_table, table_path
 
 def plan_feature_job(spark: SparkSession, plans_path: str, airports_path: str, out: str,
                      prefix: str = fp.DOMESTIC_PREFIX, class_match: str = "prefix",
-                     resume_path: str | None = None) -> DataFrame:
+                     resume_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Clean plans, label flight type, haul type and class, drop military plans, and write the
-    result to ``out`` (replacing earlier output). A complete table at ``resume_path`` is
-    returned instead of recomputing."""
+    result to ``out`` (replacing earlier output). A complete table of the same options at
+    ``resume_path`` is returned instead of recomputing."""
     pin_utc(spark)
-    if resume_path and stage_exists(spark, resume_path):
+    about = repr((prefix, class_match))
+    if resume_path and stage_exists(spark, resume_path, about):
         return read_stage(spark, resume_path)
-    plans = cleaning.clean_flight_plans(read_table(spark, plans_path, "flight_plans"))
-    airports = read_table(spark, airports_path, "airports")
-    write_stage(fp.plan_features(plans, airports, prefix, class_match), out)
+    plans = cleaning.clean_flight_plans(read_table(spark, plans_path, "flight_plans", fmt))
+    airports = read_table(spark, airports_path, "airports", fmt)
+    write_stage(fp.plan_features(plans, airports, prefix, class_match), out, about=about)
     return read_stage(spark, out)
 
 

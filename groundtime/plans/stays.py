@@ -21,8 +21,8 @@ def stack_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.table_profile({"train": source(spark, tables_dir, "stay_train"),
-                             "test": source(spark, tables_dir, "stay_test")})
+    return st.table_profile({"train": source(spark, tables_dir, "stay_train", keep_extra=True),
+                             "test": source(spark, tables_dir, "stay_test", keep_extra=True)})
 
 
 def flight_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

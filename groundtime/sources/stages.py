@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: File beside a table's data that holds the options it was made with.
+ABOUT = "_about"
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -12,11 +17,23 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def stage_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete table sits at ``path`` (its writer left a success marker)."""
+def stage_exists(spark: SparkSession, path: str, about: str | None = None) -> bool:
+    """True when a complete table sits at ``path`` (its writer left a success marker), made with
+    the options ``about`` if these are given."""
     fs, hpath = _jvm_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
-    return bool(fs.exists(marker))
+    jvm = spark.sparkContext._jvm
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        return False
+    note = jvm.org.apache.hadoop.fs.Path(hpath, ABOUT)
+    if about is None:
+        return True
+    if not fs.exists(note):
+        return False
+    stream = fs.open(note)
+    try:
+        return stream.readUTF() == about
+    finally:
+        stream.close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -24,16 +41,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a stage as Parquet, replacing earlier output at the same path.
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, about: str = "") -> None:
+    """Write a stage as Parquet in place of an earlier table at the same path.
 
-    The commit protocol writes to a temporary folder and moves files into place on success, so a
-    stopped job leaves no half table behind and a restart rewrites the stage without duplicates.
+    The new table is written beside the old one and takes its place once it is complete, so a
+    failed or stopped job leaves the old table readable. That stays next to the new one, under a
+    name with ``.replaced-`` in it, for the user to delete. ``about`` notes the table's options.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    fresh = f"{path}.writing-{uuid4().hex}"
+    fs, new = _jvm_path(spark, fresh)
+    try:
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(fresh)
+        stream = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new, ABOUT))
+        stream.writeUTF(about)
+        stream.close()
+    except Exception:
+        fs.delete(new, True)
+        raise
+    _, place = _jvm_path(spark, path)
+    if fs.exists(place):
+        fs.rename(place, _jvm_path(spark, f"{path}.replaced-{uuid4().hex}")[1])
+    if not fs.rename(new, place):
+        raise OSError(f"could not move the new table to {path}")
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:

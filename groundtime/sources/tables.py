@@ -14,6 +14,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 from pyspark.errors import AnalysisException
 
+from groundtime.sources.csvfiles import read_csv
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, kind, True) for name, kind in fields])
@@ -51,9 +53,6 @@ SCHEMAS: dict[str, StructType] = {
 SCHEMAS["stay_train"] = SCHEMAS["stay"]
 SCHEMAS["stay_test"] = SCHEMAS["stay"]
 
-# Tokens that CSV exports use for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table inside a folder of Parquet tables."""
@@ -82,8 +81,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                keep_extra: bool = False) -> DataFrame:
     """Read one raw table and bind it to its declared schema.
 
-    ``fmt="csv"`` reads headed text: every column arrives as a string, the usual missing-value
-    tokens become null, and values are cast by name (so a hex code like ``4006E2`` stays text).
+    ``fmt="csv"`` reads headed text files, each in its own column order; marks of missing values
+    become null, and values are cast by name (so a hex code like ``4006E2`` stays text).
     A missing path raises ``FileNotFoundError`` naming the table.
     """
     schema = SCHEMAS[name]
@@ -91,9 +90,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
         if fmt == "parquet":
             df = spark.read.parquet(path)
         elif fmt == "csv":
-            df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-            df = df.select(*[F.when(~F.col(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`"))
-                             .alias(_normalise(c)) for c in df.columns])
+            df = read_csv(spark, path)
         else:
             raise ValueError(f"unknown format {fmt}")
     except AnalysisException as exc:
@@ -101,11 +98,3 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
             raise FileNotFoundError(f"{name}: no input at {path}") from exc
         raise
     return bind(df, schema, keep_extra=keep_extra)
-
-
-def _normalise(header: str) -> str:
-    """Export headers such as ``Unnamed: 0.1`` become ``unnamed_0_1``; others stay as written."""
-    if header.lower().startswith("unnamed") or header == "_c0":
-        text = header.lower().replace(":", "").replace(".", "_").replace(" ", "_")
-        return "unnamed_0" if text == "_c0" else text
-    return header
