@@ -43,17 +43,21 @@ def ground_message_filter():
     return F.col("FRN140GHGeometricHeight").isNull() & F.col("FRN145FLFlightLevel").isNull()
 
 
-def clean_adsb_messages(raw: DataFrame, keep_callsign: bool = False) -> DataFrame:
+def clean_adsb_messages(raw: DataFrame, keep_callsign: bool = False, keep_position: bool = False) -> DataFrame:
     """Ground messages with their address (``HexCode``) and whole-second epoch time (``UnixTime``).
 
     Whole-row copies stay; rows with a null address or time stay too. ``keep_callsign`` also
-    carries the callsign, which the table assembly uses to find each visit's flight plan.
+    carries the callsign, which the table assembly uses to find each visit's flight plan, and
+    ``keep_position`` latitude and longitude.
     """
     cols = [F.col("unnamed_0").alias("row_id"),
             F.col("FRN80TATargetAddress").alias("HexCode"),
             adsb_message_seconds("FRN73TMRPDateTimeOfMessageRec").alias("UnixTime")]
     if keep_callsign:
         cols.append(F.col("FRN170TITargetId").alias("Callsign"))
+    if keep_position:
+        cols += [F.col("FRN131HRPWCFloatingPointLat").alias("Latitude"),
+                 F.col("FRN131HRPWCFloatingPointLong").alias("Longitude")]
     return raw.where(ground_message_filter()).select(*cols)
 
 
