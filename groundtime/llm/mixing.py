@@ -23,6 +23,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: Words of the mix for each word of the input, and the most often that a source is passed over.
 SHARE, PASSES = 1.5, 2
 BLOCK_WORDS = 1_000_000
+#: Parts in which a source's rows meet its target, so that a very large source isn't one task.
+PARTS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -89,8 +91,10 @@ def mix_sources(rows: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     targets = stored(source_targets(drawn).withColumn("n_blocks", n_blocks)
                      .withColumn("source_id", F.xxhash64("source", F.col("source").isNull())))
     block = F.pmod(F.xxhash64("draw"), F.col("n_blocks"))
-    dealt = drawn.withColumn("source_id", F.xxhash64("source", F.col("source").isNull())).join(
-        targets.drop("source"), "source_id").withColumn("block", block)
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    dealt = drawn.withColumns({"source_id": F.xxhash64("source", F.col("source").isNull()),
+                               "part": F.pmod("draw", F.lit(PARTS))}).join(
+        targets.drop("source").select("*", every_part.alias("part")), ["source_id", "part"]).withColumn("block", block)
 
     in_source = Window.partitionBy("source_id").orderBy("block")
     filled = dealt.groupBy("source_id", "block").agg(
