@@ -123,10 +123,14 @@ def mix_sources(rows: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
         F.transform(F.filter(F.coalesce("places", F.array()), within), lambda place: place["shard"]).alias("shards"))
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", shards: int = 16,
+def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", shards: int | None = None,
                     seed: int = 0) -> DataFrame:
-    """The mix itself: ``docs`` with each row as often as it is drawn, all columns unchanged,
-    laid out by output shard in random order."""
+    """The mix itself: ``docs`` with each row as often as it is drawn, all columns unchanged.
+
+    Each output shard is one partition in random order. By default there are as many shards as
+    the session has shuffle partitions, so that their size doesn't grow with the corpus.
+    """
+    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marked = docs.select(F.xxhash64(*docs.columns).alias("row"), F.col(source).alias("source"),
                          word_count(whole(text)).alias("size"))
     # equal rows share a block and so its shards; what differs is how many of them each pass takes
@@ -137,7 +141,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     turn = F.row_number().over(Window.partitionBy("row").orderBy("row"))
     own = F.filter("shards", lambda shard, n: F.get("taken", n) >= F.col("turn"))
     return (named.withColumn("turn", turn).select("row", "turn", "doc", F.posexplode(own).alias("copy", "shard"))
-            .repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64("row", "turn", "copy", F.lit(seed)))
+            .repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("row", "turn", "copy", F.lit(seed)))
             .select("doc.*"))
 
 
