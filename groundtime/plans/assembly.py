@@ -10,6 +10,7 @@ from groundtime.operators.assembly import assemble_turnarounds
 from groundtime.operators.shuffles import random_split
 from groundtime.plans.common import materialise, source
 from groundtime.session import work_dir
+from groundtime.sources.stages import write_stage
 
 
 def assemble_turnaround_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -31,12 +32,21 @@ def assemble_turnaround_table(spark: SparkSession, tables_dir: str, out: str | N
 
 def split_train_test(spark: SparkSession, tables_dir: str, fraction: float = 0.8, seed: int = 314,
                      out: str | None = None) -> DataFrame:
-    """Seeded exact split of the assembled table, written as ``train`` and ``test`` tables."""
+    """Seeded exact split of the assembled table, as one table with the column ``split``.
+
+    Both parts are also written under ``out`` as ``stay_train.parquet`` and ``stay_test.parquet``,
+    so that ``out`` is a folder of tables for every modelling job.
+    """
     base = out or work_dir(spark, "train_test")
     table = assemble_turnaround_table(spark, tables_dir, f"{base}/assembled")
     split = random_split(table, fraction, seed)
     split.write.mode("overwrite").partitionBy("split").parquet(f"{base}/split")
-    return spark.read.parquet(f"{base}/split")
+    written = spark.read.parquet(f"{base}/split")
+    leftovers = {"unnamed_0_1": F.lit(None).cast("long"), "unnamed_0": F.lit(None).cast("long")}
+    for part in ("train", "test"):
+        rows = written.where(F.col("split") == part).drop("split").withColumns(leftovers)
+        write_stage(rows, f"{base}/stay_{part}.parquet")
+    return written
 
 
 def turnaround_stats_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:

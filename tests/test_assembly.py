@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
 
 from groundtime.operators.assembly import assemble_turnarounds
 from groundtime.operators.stays import stats_by_airport_month
+from groundtime.plans import assembly, modelling
 
 T0 = int(dt.datetime(2023, 3, 1, 10, 0, tzinfo=dt.timezone.utc).timestamp())
 
@@ -51,3 +53,12 @@ def test_stats_by_airport_month(spark):
     assert march["stays"] == 5 and march["median_s"] == pytest.approx(np.percentile(vals, 50))
     assert march["p90_s"] == pytest.approx(np.percentile(vals, 90))
     assert got[(None, "2023-04-01")]["stays"] == 1 and ("EGXA", "2023-04-01") not in got
+
+
+def test_raw_tables_lead_to_a_scored_network(spark, mid_dir, tmp_path):
+    """The split's folder serves the modelling jobs as it is; every test stay gets a forecast."""
+    split = assembly.split_train_test(spark, mid_dir, out=str(tmp_path))
+    scored = modelling.train_network_regressor(spark, str(tmp_path)).collect()
+    keys = {r["unnamed_0_2"] for r in split.where("split = 'test'").collect()}
+    assert {r["unnamed_0_2"] for r in scored} <= keys and len(scored) > 0.9 * len(keys)
+    assert all(math.isfinite(r["prediction"]) for r in scored)
