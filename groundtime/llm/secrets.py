@@ -2,7 +2,7 @@
 
 Strict patterns find assigned passwords and tokens, access keys and long hex strings. Every other
 long string that mixes letters and digits is a candidate too. A small convolutional network reads
-its characters with those around it and scores it; the threshold is set to find at least ``RECALL``
+its characters with those around it, window by window, and the highest score counts; the threshold is set to find at least ``RECALL``
 of the held-out credentials. Spans of the strict rules always stay.
 """
 
@@ -12,6 +12,7 @@ import random
 import re
 import string
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 
-#: Characters read before, in and after a candidate; width and number of the network's filters.
+#: Characters read before, in and after a window on a candidate; width and number of the network's filters.
 BEFORE, INSIDE, AFTER, WIDTH, FILTERS = 20, 32, 4, 5, 24
+#: Distance of the windows. Each stretch of as many characters lies whole in one of them.
+STEP = 16
 SYMBOLS = {c: n for n, c in enumerate(string.ascii_letters + string.digits + " +/_=-.:\"'#\n", 2)}
 RECALL = 0.95
 
@@ -53,9 +56,14 @@ def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return free
 
 
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Start and end of the overlapping windows that together show a whole candidate."""
+    return [(at, min(end, at + INSIDE)) for at in range(start, max(start + 1, end - INSIDE + STEP), STEP)]
+
+
 def encoded(text: str, start: int, end: int) -> list[int]:
-    """Symbol numbers of a candidate and its surroundings; 0 beyond the text, 1 for rare characters."""
-    parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0"),
+    """Symbol numbers of a window and its surroundings; 0 beyond the text, 1 for rare characters."""
+    parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[start:end].ljust(INSIDE, "\0"),
              text[end:end + AFTER].ljust(AFTER, "\0"))
     return [0 if c == "\0" else SYMBOLS.get(c, 1) for c in "".join(parts)]
 
@@ -105,17 +113,23 @@ HARMLESS = [("version-", "#-#-#-build#"), ("", "aaaaaaa_aaaaa_aaaa_##"), ("", "a
             ("img_", "########_######"), ("", "################"), ("", "AAAAAAAAAAAAAAA-##")]
 LEAD = {1: ["key ", "auth: ", "export KEY=", "bearer ", "login with ", "credential ", "use ", "", "\""],
         0: ["see ", "file ", "in ", "released ", "the ", "page ", "order ", "named ", "", "\""]}
+#: What may stand before either kind in the same string.
+FRONT = ["com/services/", "/home/build/projects/service/config/", "api/hooks/T#/B#/", "backup-of-the-old-server-", "org/team/", "/var/data/"]
 DRAWN = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "m": string.ascii_letters + string.digits, "#": string.digits}
 
 
 def labelled_strings(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Encoded examples and their labels, half of them credentials."""
+    """Encoded examples and their labels, half of them credentials. Of a long string one window is
+    taken that shows enough of what the label is about."""
     draw, rows, labels = random.Random(seed), [], []
     for n in range(size):
         prefix, form = draw.choice(SECRET if n % 2 else HARMLESS)
         body = prefix + "".join(draw.choice(DRAWN.get(c, c)) for c in form)
         lead = draw.choice(["", "and then ", "we ran it. ", "here is "]) + draw.choice(LEAD[n % 2])
-        rows.append(encoded(f"{lead}{body}{draw.choice([' ', '.', chr(10), chr(34)])} end", len(lead), len(lead) + len(body)))
+        front = draw.choice(FRONT) if draw.random() < 0.3 else ""
+        start, end = len(lead), len(lead) + len(front) + len(body)
+        shown = [w for w in windows(start, end) if w[1] - max(w[0], start + len(front)) >= min(STEP, len(body))]
+        rows.append(encoded(f"{lead}{front}{body}{draw.choice([' ', '.', chr(10), chr(34)])} end", *draw.choice(shown)))
         labels.append(n % 2)
     return np.array(rows), np.array(labels, float)
 
@@ -155,12 +169,14 @@ def secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
             strict = [strict_spans(t) for t in texts]
             free = [(n, *span) for n, t in enumerate(texts) for span in candidates(t, strict[n])]
             found = [list(s) for s in strict]
-            for at in range(0, len(free), 2000):
-                part = free[at:at + 2000]
-                scores = forward(weights, np.array([encoded(texts[n], start, end) for n, start, end in part]))[0]
-                for (n, start, end), score in zip(part, scores):
-                    if score >= threshold:
-                        found[n].append((start, kind_of(texts[n], start, end), end))
+            highest = np.zeros(len(free))
+            views = ((k, n, *window) for k, (n, start, end) in enumerate(free) for window in windows(start, end))
+            while part := list(islice(views, 2000)):
+                scores = forward(weights, np.array([encoded(texts[n], start, end) for _, n, start, end in part]))[0]
+                np.maximum.at(highest, [k for k, *_ in part], scores)
+            for (n, start, end), score in zip(free, highest):
+                if score >= threshold:
+                    found[n].append((start, kind_of(texts[n], start, end), end))
             lists = [pa.array([[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in sorted(spans)] for spans in side], of)
                      for side in (strict, found)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], ["key", "strict", "found"])

@@ -119,3 +119,18 @@ def test_secrets_in_documents(spark, docs, no_docs):
     assert not any(r.found for r in rows if r.doc_id != 99)
     assert secrets.secrets(no_docs).count() == 0 and pii.personal_data(no_docs).count() == 0
     assert pii.personal_data(docs).where(F.size("found") > 0).count() == 0
+
+
+def random_token(seed, size, among=ascii_letters + digits):
+    """A made-up credential."""
+    return "".join(np.random.default_rng(seed).choice(list(among), size))
+
+
+def test_secrets_behind_a_long_beginning(spark):
+    """The network reads all of a string, not only its first characters."""
+    texts = [f"post to https://hooks.example.com/services/T0AB12CD3/B0EF45GH6/{random_token(n, 24)} now" for n in range(20)]
+    texts += [f"see backup2-of-the-old-server-in-the-cellar-{random_token(n, 32)} there" for n in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.found for r in secrets.secrets(rows).collect()}
+    ends = [re.search(r"\w+(?= (now|there)$)", text).end() for text in texts]
+    assert sum(any(s.end == end for s in found[n]) for n, end in enumerate(ends)) >= 38
