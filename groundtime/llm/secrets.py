@@ -1,7 +1,7 @@
 """Finding credentials: strict rules, and a character network for what they miss.
 
 Strict patterns find assigned passwords and tokens, access keys and long hex strings. Every other
-long string that mixes letters and digits is a candidate too. A small convolutional network reads
+long string is a candidate too, and so is each part of a path. A small convolutional network reads
 its characters with those around it, window by window, and the highest score counts; the threshold is set to find at least ``RECALL``
 of the held-out credentials. Spans of the strict rules always stay.
 """
@@ -25,7 +25,9 @@ KINDS = ["assign", "access", "hex"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Short plain names between slashes, as in paths. A credential's own slashes rarely enclose one.
+NAMES = re.compile(r"(?:(?<![^/])[A-Za-z]?[a-z][a-z_-]{1,13}[0-9]?(?:/+|$))+|/+$|^/+")
 
 #: Characters read before, in and after a window on a candidate; width and number of the network's filters.
 BEFORE, INSIDE, AFTER, WIDTH, FILTERS = 20, 32, 4, 5, 24
@@ -46,16 +48,24 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Start and end of each candidate that overlaps none of the ``known`` spans."""
-    known, at, free = sorted((start, end) for start, _, end in known), 0, []
-    for match in CANDIDATE.finditer(text):
-        while at < len(known) and known[at][1] <= match.start():
-            at += 1
-        if at == len(known) or known[at][0] >= match.end():
-            free.append(match.span())
+    """Start and end of every long string outside the ``known`` spans, and of its parts between
+    the names of a path. A part comes before the string that it is in."""
+    at, free = 0, []
+    for start, end in [*sorted((start, end) for start, _, end in known), (len(text), len(text))]:
+        for match in CANDIDATE.finditer(text, at, max(at, start)):
+            free += [*parts(match[0], match.start()), match.span()]
+        at = max(at, end)
     return free
 
 
+def parts(string: str, start: int) -> list[tuple[int, int]]:
+    """Start and end of what is left of a string without the names of a path, where long enough."""
+    names = [m.span() for m in NAMES.finditer(string)] if "/" in string else []
+    edges = [0, *(edge for name in names for edge in name), len(string)]
+    left = [(a, b - (string[a:b].endswith("/"))) for a, b in zip(edges[::2], edges[1::2])] if names else []
+    return [(start + a, start + b) for a, b in left if b - a >= 16]
+
+
 def windows(start: int, end: int) -> list[tuple[int, int]]:
     """Start and end of the overlapping windows that together show a whole candidate."""
     return [(at, min(end, at + INSIDE)) for at in range(start, max(start + 1, end - INSIDE + STEP), STEP)]
@@ -103,19 +113,34 @@ def train(symbols: np.ndarray, labels: np.ndarray, seed: int, epochs: int = 30,
     return weights
 
 
-#: Made-up labelled strings for training; none is a real credential. After a fixed beginning, A, a,
-#: m and # stand for a random capital, small letter, letter or digit, and digit.
+#: Made-up labelled strings for training; none is a real credential. After a fixed beginning, A, l,
+#: m and # stand for a random capital, letter, letter or digit, and digit; w, W and U for a word in
+#: small letters, with a capital, and in capitals.
 SECRET = [("ghp_", "m" * 36), ("sk_live_", "m" * 24), ("xoxb-", "#" * 11 + "-" + "m" * 24), ("ASIA", "A#" * 8),
-          ("AIza", "m" * 35), ("glpat-", "m" * 20), ("", "m" * 32), ("", "m" * 43 + "="), ("npm_", "m" * 36)]
-HARMLESS = [("version-", "#-#-#-build#"), ("", "aaaaaaa_aaaaa_aaaa_##"), ("", "aaaaaa-aaaaaaa-aaaa-####"),
-            ("/usr/lib/", "aaaaaa/aaaaaa#/aaaaa"), ("20", "##-##-##_##-##-##"), ("", "Aaaaaaaaaaaaaaaaaaaa#"),
-            ("ISBN-", "###-#-##-######-#"), ("", "####-####-####-####"), ("", "aaaaaaaaaaaa####aaaaaaa"),
-            ("img_", "########_######"), ("", "################"), ("", "AAAAAAAAAAAAAAA-##")]
+          ("AIza", "m" * 35), ("glpat-", "m" * 20), ("", "m" * 32), ("", "m" * 43 + "="), ("npm_", "m" * 36),
+          ("", "m" * 20), ("", "l" * 20), ("", "l" * 32), ("", "m" * 13 + "/" + "m" * 7 + "/" + "m" * 18)]
+HARMLESS = [("version-", "#-#-#-build#"), ("", "w_w_w_##"), ("", "w-w-w-####"), ("/usr/lib/", "w/w#/w"), ("20", "##-##-##_##-##-##"),
+            ("", "WwwW#"), ("ISBN-", "###-#-##-######-#"), ("", "####-####-####-####"), ("", "www####ww"),
+            ("img_", "########_######"), ("", "################"), ("", "UUU-##"), ("", "www"), ("", "Wwww"), ("", "UUUU"),
+            ("", "WWWW"), ("", "wWWW"), ("", "w/w/w/w/w"), ("", "w-w-w-w-w"), ("", "w_w_w_w"), ("", "----------------"), ("", "________________________")]
+#: Words in several languages, of which harmless strings are made.
+WORDS = """account action after arbeit atelier avec bahn build button cache calle camino change check ciudad client column
+config container content controller counter country create custom data debug default dienst document donnees driver
+element empresa entre error event example export factory fenster figure filter folder format forme freund function
+geschwindigkeit gesellschaft graph grenze groupe handler header heure image import index information input internal
+jahr jour kinder label language layout length library line list loader manager maison message method mientras model
+module monde mujer nacion name network number object option order package page paquete parser path people pluralism
+process project provider quality query record region report request resource responsibility result richtung river
+schrift schule script search section server service session setting size source stadt status storage strasse string
+style system table target template test thought through tiempo time title token trabajo travail type understand update
+user utils value version verwaltung view ville water wert window with world wirtschaft xml year zeit zone""".split()
 LEAD = {1: ["key ", "auth: ", "export KEY=", "bearer ", "login with ", "credential ", "use ", "", "\""],
         0: ["see ", "file ", "in ", "released ", "the ", "page ", "order ", "named ", "", "\""]}
 #: What may stand before either kind in the same string.
 FRONT = ["com/services/", "/home/build/projects/service/config/", "api/hooks/T#/B#/", "backup-of-the-old-server-", "org/team/", "/var/data/"]
-DRAWN = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "m": string.ascii_letters + string.digits, "#": string.digits}
+DRAWN = {"A": string.ascii_uppercase, "l": string.ascii_letters,
+         "m": string.ascii_letters + string.digits, "#": string.digits,
+         "w": WORDS, "W": [w.capitalize() for w in WORDS], "U": [w.upper() for w in WORDS]}
 
 
 def labelled_strings(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +150,7 @@ def labelled_strings(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     for n in range(size):
         prefix, form = draw.choice(SECRET if n % 2 else HARMLESS)
         body = prefix + "".join(draw.choice(DRAWN.get(c, c)) for c in form)
+        body += "" if len(body) >= 16 else "-" + draw.choice(WORDS) + "-" + draw.choice(WORDS) + "-information"
         lead = draw.choice(["", "and then ", "we ran it. ", "here is "]) + draw.choice(LEAD[n % 2])
         front = draw.choice(FRONT) if draw.random() < 0.3 else ""
         start, end = len(lead), len(lead) + len(front) + len(body)
@@ -174,9 +200,11 @@ def secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
             while part := list(islice(views, 2000)):
                 scores = forward(weights, np.array([encoded(texts[n], start, end) for _, n, start, end in part]))[0]
                 np.maximum.at(highest, [k for k, *_ in part], scores)
+            last = (-1, 0)
             for (n, start, end), score in zip(free, highest):
-                if score >= threshold:
+                if score >= threshold and not (last[0] == n and start < last[1]):
                     found[n].append((start, kind_of(texts[n], start, end), end))
+                    last = n, end
             lists = [pa.array([[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in sorted(spans)] for spans in side], of)
                      for side in (strict, found)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], ["key", "strict", "found"])

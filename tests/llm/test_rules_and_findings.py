@@ -134,3 +134,14 @@ def test_secrets_behind_a_long_beginning(spark):
     found = {r.doc_id: r.found for r in secrets.secrets(rows).collect()}
     ends = [re.search(r"\w+(?= (now|there)$)", text).end() for text in texts]
     assert sum(any(s.end == end for s in found[n]) for n, end in enumerate(ends)) >= 38
+
+
+def test_secrets_without_early_digits(spark):
+    """Letters alone, and a token at the end of a path, are found; paths and long words are not."""
+    texts = [f"/home/build/projects/service/config/credentials/{random_token(n, 32)} x" for n in range(20)]
+    texts += [f"use {random_token(n, 32, ascii_letters)} x" for n in range(20)]
+    plain = ["/home/build/projects/service/config/credentials/", "Geschwindigkeitsbegrenzung", "customer-account-settings-page"]
+    rows = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.found] for r in secrets.secrets(rows).collect()}
+    assert sum(found[n] == [(len(text) - 34, len(text) - 2)] for n, text in enumerate(texts)) >= 36
+    assert not any(found[len(texts) + n] for n in range(len(plain)))
