@@ -39,24 +39,45 @@ WIDE = {
 #: What a text must contain for a pattern to be worth trying.
 NEEDS = {"email": "@", "phone": "+"}
 CONTEXT = 40
+#: So many matches of a pattern reach over the context at least: none has fewer than three characters.
+NEAR = 14
 #: Words near a span that speak for or against each kind.
 HINTS = {
     "about_mail": "mail|contact|write|reach|send", "about_phone": "phone|call|tel|mobile|fax|dial|text me",
     "about_card": "card|visa|master|amex|paid|pay|debit|credit", "about_host": "server|host|login|client|visitor|from ip",
     "about_things": "order|isbn|invoice|version|part|serial|item|ref|ticket|page|batch|model|look|shop|meet|read",
 }
+#: Chance that other spans of the same form stand around an example, as in a list.
+LISTED = 0.3
 #: Least share of selected spans that are personal data, on held-out examples.
 PRECISION = 0.98
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Every match with the length and end of the text before it and the start of what follows."""
-    def placed(between: Column) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found, i: F.struct(
-            i.alias("n"), F.length(F.get(between, i)).cast("long").alias("gap"), found.alias("span"),
-            F.right(F.get(between, i), F.lit(CONTEXT)).alias("before"),
-            F.left(F.get(between, i + 1), F.lit(CONTEXT)).alias("after")))
-    return bind(F.split(text, pattern), placed)
+def matches(text: Column, pattern: str, context: bool) -> Column:
+    """Every match with the length of the text since the last one and, with ``context``, what
+    stands before and after it in the text, other matches included."""
+    between = F.transform(F.split(text, pattern), lambda part: F.struct(
+        F.length(part).cast("long").alias("gap"), F.right(part, F.lit(CONTEXT)).alias("tail"), F.left(part, F.lit(CONTEXT)).alias("head")))
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+
+    def placed(both: Column) -> Column:
+        between, spans = both["between"], both["spans"]
+        ends = F.transform(spans, lambda span, i: F.right(F.concat(F.get(between, i)["tail"], span), F.lit(CONTEXT)))
+        starts = F.transform(spans, lambda span, i: F.left(F.concat(span, F.get(between, i + 1)["head"]), F.lit(CONTEXT)))
+
+        def listed(sides: Column | None) -> Column:
+            def match(span: Column, i: Column) -> Column:
+                before = after = F.lit(None).cast("string")
+                if sides is not None:
+                    earlier = F.slice(sides["ends"], F.greatest(i - NEAR, F.lit(0)) + 1, F.least(i, F.lit(NEAR)))
+                    before = F.right(F.concat(F.array_join(earlier, ""), F.get(between, i)["tail"]), F.lit(CONTEXT))
+                    later = F.slice(sides["starts"], i + 2, F.lit(NEAR))
+                    after = F.left(F.concat(F.get(between, i + 1)["head"], F.array_join(later, "")), F.lit(CONTEXT))
+                return F.struct(i.alias("n"), F.get(between, i)["gap"].alias("gap"), span.alias("span"),
+                                before.alias("before"), after.alias("after"))
+            return F.transform(spans, match)
+        return bind(F.struct(ends.alias("ends"), starts.alias("starts")), listed) if context else listed(None)
+    return bind(F.struct(between.alias("between"), found.alias("spans")), placed)
 
 
 def digits(span: Column) -> Column:
@@ -86,7 +107,7 @@ def matched(docs: DataFrame, text: str) -> DataFrame:
         pattern = (STRICT if strict else WIDE)[kind]
         worth = F.contains("text", F.lit(NEEDS[kind])) if strict and kind in NEEDS else F.col("text").rlike(pattern)
         return F.struct(F.lit(kind).alias("kind"), F.lit(strict).alias("strict"),
-                        F.when(worth, matches(F.col("text"), pattern)).alias("found"))
+                        F.when(worth, matches(F.col("text"), pattern, not strict)).alias("found"))
 
     rest = [c for c in docs.columns if c != text]
     lists = F.array(*[every(kind, strict) for strict in (True, False) for kind in KINDS])
@@ -127,7 +148,7 @@ EXAMPLES = [
                   "looked at file#.csv", "arrive at gate.b#"],
      ["we can ", "please ", "you should ", "the item is ", "then ", ""]),
     ("phone", 1, ["(###) ###-####", "###-###-####", "###.###.####", "### ### ####"],
-     ["call ", "phone: ", "tel. ", "my mobile is ", "text me on ", "fax ", "dial "]),
+     ["call ", "phone: ", "tel. ", "my mobile is ", "text me on ", "fax ", "dial ", ""]),
     ("phone", 0, ["###-###-####", "### ### ####", "###.###.####"],
      ["order ", "part no. ", "serial ", "ISBN ", "ticket ", "invoice #", "item ", "batch ", "x", "total: "]),
     ("card", 1, ["####.####.####.####", "####/####/####/####", "#### ###### #####", "####_####_####_####"],
@@ -145,9 +166,15 @@ def labelled_examples(spark: SparkSession, size: int, seed: int) -> DataFrame:
     draw, rows = random.Random(seed), []
     for n in range(size):
         kind, label, forms, lead = EXAMPLES[n % len(EXAMPLES)]
-        span = "".join(str(draw.randrange(10)) if c == "#" else c for c in draw.choice(forms))
-        rows.append((kind, float(label), span, draw.choice(["", "and ", "so ", "the "]) + draw.choice(lead),
-                     draw.choice([".", " and more", ", thanks", ""]), draw.random() < 0.25))
+        form, comma = draw.choice(forms), draw.choice([", ", " or ", "; ", "\n"])
+        first, *others = ["".join(str(draw.randrange(10)) if c == "#" else c for c in form) for _ in range(4)]
+        before = draw.choice(["", "and ", "so ", "the "]) + draw.choice(lead)
+        after = draw.choice([".", " and more", ", thanks", ""])
+        if draw.random() < LISTED:
+            cut = draw.randrange(3)
+            before += "".join(other + comma for other in others[:cut])
+            after = "".join(comma + other for other in others[cut:]) + after
+        rows.append((kind, float(label), first, before[-CONTEXT:], after[:CONTEXT], draw.random() < 0.25))
     return spark.createDataFrame(rows, "kind string, label double, span string, before string, after string, held_out boolean")
 
 

@@ -145,3 +145,14 @@ def test_secrets_without_early_digits(spark):
     found = {r.doc_id: [(s.start, s.end) for s in r.found] for r in secrets.secrets(rows).collect()}
     assert sum(found[n] == [(len(text) - 34, len(text) - 2)] for n, text in enumerate(texts)) >= 36
     assert not any(found[len(texts) + n] for n in range(len(plain)))
+
+
+def test_context_reaches_over_neighbouring_matches(spark):
+    """Later numbers of a contact list are judged with the words before the first one."""
+    texts = ["call 415-555-0101, 415-555-0102 or 415-555-0103", "order 415-555-0101, 415-555-0102 or 415-555-0103"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = pii.proposals(pii.matched(rows, "text")).where("not strict").collect()
+    assert len(spans) >= 6
+    assert all((s.before, s.after) in [(t[max(0, s.start - 40):s.start], t[s.end:s.end + 40]) for t in texts] for s in spans)
+    found = {r.doc_id: [s.start for s in r.found] for r in pii.personal_data(rows).select("doc.doc_id", "found").collect()}
+    assert found == {0: [5, 19, 35], 1: []}
