@@ -2,7 +2,7 @@
 
 Strict patterns with their checks find addresses, card and phone numbers in standard form. Wider
 patterns also propose spans that merely look like them: spelled-out mail addresses, phone numbers
-without country code, card numbers in unusual groups. Gradient-boosted trees score each proposal
+without country code, short IPv6 addresses, card numbers in unusual groups. Gradient-boosted trees score each proposal
 by its format and the words around it, and a threshold per kind, calibrated on held-out examples,
 selects those to redact too. Spans of the strict rules always stay.
 """
@@ -29,13 +29,18 @@ STRICT = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-WIDE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: ?[\[({] ?at ?[\])}] ?| at )[A-Za-z0-9-]{1,63}"
-             r"(?:(?: ?[\[({] ?dot ?[\])}] ?| dot |\.)[A-Za-z0-9-]{2,63}){1,4}",
-    "ip": r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])",
-    "card": r"(?<![0-9])[0-9]{4}([ ._/-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,4})?(?![0-9])",
-    "phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-}
+GROUP = "[0-9A-Fa-f]{1,4}"
+GROUPS = f"{GROUP}(?::{GROUP}){{0,6}}"
+#: Forms that may be personal data. They may overlap; the trees decide.
+WIDE = [
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: ?[\[({] ?at ?[\])}] ?| at )[A-Za-z0-9-]{1,63}"
+              r"(?:(?: ?[\[({] ?dot ?[\])}] ?| dot |\.)[A-Za-z0-9-]{2,63}){1,4}"),
+    ("ip", rf"(?<![0-9A-Za-z:.])(?:(?:{GROUP}:){{7}}{GROUP}|{GROUPS}::(?:{GROUPS})?|::{GROUPS})(?![0-9A-Za-z:])"),
+    ("card", r"(?<![0-9])[0-9]{4}([ ._/-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,4})?(?![0-9])"),
+    ("phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    ("phone", r"(?<![0-9+])\(?0[0-9]{1,4}\)?[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9])"),
+    ("phone", r"(?<![0-9+])\(?[0-9](?:(?:[ ./-]|\)[ -]?| ?\()?[0-9]){6,14}(?![0-9])"),
+]
 #: What a text must contain for a pattern to be worth trying.
 NEEDS = {"email": "@", "phone": "+"}
 CONTEXT = 40
@@ -103,14 +108,14 @@ def is_valid(kind: Column, span: Column) -> Column:
 
 def matched(docs: DataFrame, text: str) -> DataFrame:
     """``row``, ``doc`` (the other columns) and ``lists``, the matches of every pattern."""
-    def every(kind: str, strict: bool) -> Column:
-        pattern = (STRICT if strict else WIDE)[kind]
+    def every(form: int, kind: str, pattern: str) -> Column:
+        strict = form < len(STRICT)
         worth = F.contains("text", F.lit(NEEDS[kind])) if strict and kind in NEEDS else F.col("text").rlike(pattern)
-        return F.struct(F.lit(kind).alias("kind"), F.lit(strict).alias("strict"),
+        return F.struct(F.lit(form).alias("form"), F.lit(kind).alias("kind"), F.lit(strict).alias("strict"),
                         F.when(worth, matches(F.col("text"), pattern, not strict)).alias("found"))
 
     rest = [c for c in docs.columns if c != text]
-    lists = F.array(*[every(kind, strict) for strict in (True, False) for kind in KINDS])
+    lists = F.array(*[every(form, *rule) for form, rule in enumerate([*STRICT.items(), *WIDE])])
     return docs.select(F.struct(*rest, F.lit(None).alias("_")).alias("doc"), whole(text).alias("text")).select(
         F.monotonically_increasing_id().alias("row"), "doc", F.filter(lists, lambda l: F.size(l["found"]) > 0).alias("lists"))
 
@@ -118,8 +123,9 @@ def matched(docs: DataFrame, text: str) -> DataFrame:
 def proposals(rows: DataFrame) -> DataFrame:
     """One row per match, with its place in the text."""
     each = rows.select("row", F.explode("lists").alias("list")).select(
-        "row", "list.kind", "list.strict", F.explode("list.found").alias("match")).select("row", "kind", "strict", "match.*")
-    so_far = Window.partitionBy("row", "kind", "strict").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        "row", "list.form", "list.kind", "list.strict", F.explode("list.found").alias("match")).select(
+        "row", "form", "kind", "strict", "match.*")
+    so_far = Window.partitionBy("row", "form").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.length("span").cast("long")
     return each.withColumn("end", F.sum(F.col("gap") + size).over(so_far)).withColumn("start", F.col("end") - size)
 
@@ -134,6 +140,7 @@ def features(spans: DataFrame) -> DataFrame:
             count("0-9"), count("A-Za-z"), count(r"\x20._/:-"), count(r"()\[\]{}"),
             luhn(digits(F.col("span"))), F.col("span").rlike("dot"),
             F.col("before").rlike("[A-Za-z0-9#]$"), F.col("before").rlike("[:=] ?$"),
+            F.col("span").rlike(r"^\(?0"), F.col("span").rlike(r"^(19|20)[0-9]{2}[ ./-]|[ ./-](19|20)[0-9]{2}$"),
             *[near.rlike(words) for words in HINTS.values()]]
     return spans.withColumn("features", array_to_vector(F.array(*[c.cast("double") for c in seen])))
 
@@ -151,12 +158,21 @@ EXAMPLES = [
      ["call ", "phone: ", "tel. ", "my mobile is ", "text me on ", "fax ", "dial ", ""]),
     ("phone", 0, ["###-###-####", "### ### ####", "###.###.####"],
      ["order ", "part no. ", "serial ", "ISBN ", "ticket ", "invoice #", "item ", "batch ", "x", "total: "]),
+    ("phone", 1, ["0## #### ####", "0### #######", "(0###) ######", "0# ## ## ## ##", "0##/#######"],
+     ["call ", "phone: ", "tel. ", "my mobile is ", "text me on ", "fax ", "dial ", ""]),
+    ("phone", 1, ["###-####", "##########", "0##########", "### ######", "## ## ## ##"],
+     ["call ", "phone: ", "tel. ", "my mobile is ", "text me on ", "fax ", "dial "]),
+    ("phone", 0, ["20##-0#-##", "0#.1#.20##", "20##/1#/## 1#", "19##-20##", "# ### ###", "###.#####", "#.#######", "########", "0#######"],
+     ["on ", "since ", "from ", "total ", "about ", "at ", "number ", "order ", "item ", ""]),
     ("card", 1, ["####.####.####.####", "####/####/####/####", "#### ###### #####", "####_####_####_####"],
      ["card: ", "paid with visa ", "my credit card is ", "debit card ", "mastercard "]),
     ("card", 0, ["####-####-####-####", "####.####.####", "####/####/#####", "#### #### #### ####"],
      ["serial ", "order ", "model ", "ref. ", "licence key ", "pages ", "years ", "batch "]),
     ("ip", 1, [":".join(["#a##"] * 8), ":".join(["##f#"] * 8)],
      ["login from ip ", "client ", "visitor ", "host ", "server "]),
+    ("ip", 1, ["2001:db8::#", "2001:#a##:##::#f", "fe80::#a##:##f#:#c##", "2a0#:#b##:#::##"],
+     ["login from ip ", "client ", "visitor ", "host ", "server ", ""]),
+    ("ip", 0, ["a::b", "##::##", "::#", "b::#", "#::"], ["call ", "times ", "ratio ", "version ", "in ", "the class ", ""]),
     ("ip", 0, [":".join(["##"] * 8), ":".join(["#"] * 8)], ["times ", "ratio ", "serial ", "version ", "item "]),
 ]
 
@@ -197,7 +213,8 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans are in order and have ``start``, ``rank`` (the kind's number), ``kind``, ``end``
     (exclusive, in code points) and ``strict``. One row per input row; a null or empty text has
-    an empty list. Spans that the trees add never overlap one of the strict rules.
+    an empty list. Spans that the trees add never overlap one of the strict rules,
+    and none lies inside another.
     """
     rows = stored(matched(docs, text))
     valid = proposals(rows).where(~F.col("strict") | is_valid(F.col("kind"), F.col("span")))
@@ -212,7 +229,9 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
                     thresholds, F.lit(False))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), "kind", "end", "strict")
-    added = scored(model, features(free.where("not strict"))).where(enough)
+    widest = Window.partitionBy("row").orderBy("start", F.desc("end"), rank, "form").rowsBetween(Window.unboundedPreceding, -1)
+    added = scored(model, features(free.where("not strict"))).where(enough).withColumn(
+        "reached", F.coalesce(F.max("end").over(widest), F.lit(0))).where("end > reached")
     spans = free.where("strict").select("row", span.alias("span")).union(added.select("row", span.alias("span")))
     found = spans.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("found"))
     none = F.array().cast(found.schema["found"].dataType)

@@ -156,3 +156,11 @@ def test_context_reaches_over_neighbouring_matches(spark):
     assert all((s.before, s.after) in [(t[max(0, s.start - 40):s.start], t[s.end:s.end + 40]) for t in texts] for s in spans)
     found = {r.doc_id: [s.start for s in r.found] for r in pii.personal_data(rows).select("doc.doc_id", "found").collect()}
     assert found == {0: [5, 19, 35], 1: []}
+
+
+def test_short_addresses_and_national_numbers(spark):
+    texts = ["login from ip 2001:db8::1 today", "call 020 7946 0958 soon", "phone: 0171 1234567", "we met on 2021-03-04 there"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [t[s.start:s.end] for s in r.found] for t, r in zip(texts, sorted(
+        pii.personal_data(rows).select("doc.doc_id", "found").collect(), key=lambda r: r.doc_id))}
+    assert found == {0: ["2001:db8::1"], 1: ["020 7946 0958"], 2: ["0171 1234567"], 3: []}
