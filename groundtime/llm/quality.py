@@ -2,8 +2,7 @@
 
 A fixed cut-off that suits encyclopedia prose throws away source code and keeps junk elsewhere.
 Here each measure of a text is compared with what is usual in its own language and source. The
-usual values come from quantile sketches, which merge: one sketch per language and source is
-built next to the data, and sketches of a language's sources merge into one for the language.
+usual values come from quantile sketches, which are built next to the data and merge.
 """
 
 from __future__ import annotations
@@ -92,26 +91,19 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.col("words.chars") / words).alias("word_length"))
 
 
-def adaptive_limits(measures: DataFrame, lang: str = "lang", source: str = "source",
-                    spread: float = 4.0, least_docs: int = 200) -> DataFrame:
-    """The largest usual value of each measure per language and source.
+def adaptive_limits(measures: DataFrame, lang: str = "lang", source: str = "source", spread: float = 4.0) -> DataFrame:
+    """The largest usual value of each measure per language and source, whatever their size.
 
-    It lies ``spread`` interquartile ranges above the median. A source with fewer than
-    ``least_docs`` documents in a language takes the limits of the whole language, from the
-    merged sketches of all its sources.
+    It lies ``spread`` interquartile ranges above the median.
     """
     own = measures.groupBy(F.col(f"doc.{lang}").alias("lang"), F.col(f"doc.{source}").alias("source")).agg(
-        F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    whole_language = own.groupBy(F.col("lang").alias("language")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
+        *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
 
     def limit(measure: str, least: float) -> Column:
-        sketch = F.when(F.col("docs") >= least_docs, F.col(measure)).otherwise(F.col(f"{measure}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.5, 0.75))
         return middle + F.greatest(F.lit(least), spread * (high - low))
 
-    return own.join(whole_language, F.col("lang").eqNullSafe(F.col("language"))).select(
-        "lang", "source", *[limit(m, least).alias(f"{m}_limit") for m, least in MEASURES.items()])
+    return own.select("lang", "source", *[limit(m, least).alias(f"{m}_limit") for m, least in MEASURES.items()])
 
 
 def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

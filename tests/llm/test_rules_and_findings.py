@@ -164,3 +164,11 @@ def test_short_addresses_and_national_numbers(spark):
     found = {r.doc_id: [t[s.start:s.end] for s in r.found] for t, r in zip(texts, sorted(
         pii.personal_data(rows).select("doc.doc_id", "found").collect(), key=lambda r: r.doc_id))}
     assert found == {0: ["2001:db8::1"], 1: ["020 7946 0958"], 2: ["0171 1234567"], 3: []}
+
+
+def test_small_sources_have_their_own_limits(spark):
+    """A few marked-up texts stay beside many of plain prose."""
+    marked = [(n, " ".join(w + "#" * (n % 3) for w in prose(n, 80).split()), "en", "code", None) for n in range(100)]
+    plain = [(1000 + n, prose(5000 + n, 80), "en", "books", None) for n in range(300)]
+    rows = quality.quality_verdicts(spark.createDataFrame(marked + plain, SCHEMA))
+    assert rows.where("kept").count() == 400
