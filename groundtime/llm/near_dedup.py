@@ -17,13 +17,13 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from groundtime.llm.components import connected
 from groundtime.llm.hashing import FACTOR, mixed, run_hashes, word_hashes
-from groundtime.llm.texts import documents, keep_marked, stored
+from groundtime.llm.texts import documents, stored
 
 COORDINATES = 32
 #: Chance that a pair just at the similarity threshold collides too rarely to be found.
@@ -156,8 +156,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of similar ones, all columns unchanged."""
-    return keep_marked(docs, near_duplicates(docs, key, text).where("kept").select("mark"))
+    """``docs`` with one document of each group of similar ones, all columns unchanged.
+
+    Of rows that are equal in every column one stays, unless their texts have no words: such
+    texts are similar to nothing.
+    """
+    kept = near_duplicates(docs, key, text).where("kept").groupBy("mark").agg(F.count("*").alias("copies"))
+    named = docs.select(F.xxhash64(*docs.columns).alias("mark"), F.struct("*").alias("doc"))
+    copy = F.row_number().over(Window.partitionBy("mark").orderBy("mark"))
+    return named.join(kept, "mark").withColumn("copy", copy).where("copy <= copies").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 from groundtime.llm import exact_dedup, near_dedup, substring_dedup
-from tests.llm.conftest import odd_rows
+from tests.llm.conftest import SCHEMA, odd_rows, prose
 
 SPACE = "[\x20\x09-\x0d]+"
 
@@ -112,3 +112,9 @@ def test_empty_tables(no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
     assert near_dedup.drop_near_duplicates(no_docs).count() == 0
     assert substring_dedup.remove_repeats(no_docs).count() == 0
+
+
+def test_equal_rows_are_near_duplicates_too(spark):
+    rows = [(1, prose(1, 60), "en", "s", None)] * 3 + [(2, prose(2, 60), "en", "s", None)] + [(3, "", "en", "s", None)] * 2
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 3]
