@@ -36,7 +36,8 @@ def covered_by_repeats(runs: Column) -> Column:
     """Number of words covered by the runs of three words whose hashes occur more than once.
 
     The low bits of each hash are replaced by the run's position, so that one sort of plain
-    numbers brings equal runs together and still tells where they are.
+    numbers brings equal runs together and still tells where they are. Whole hashes then decide
+    among the few that look equal.
     """
     bits = F.ceil(F.log2(F.size(runs) + F.lit(1.0))).cast("int")
     three = F.lit(3).cast("long")
@@ -50,8 +51,13 @@ def covered_by_repeats(runs: Column) -> Column:
             return F.call_function("shiftrightunsigned", key.bitwiseXOR(other), bits) == 0
         again = F.filter(keys, lambda key, i: same(key, F.get(keys, i + 1)) | same(key, F.get(keys, i - 1)))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        places = F.sort_array(F.transform(again, lambda key: key.bitwiseAND(mask)))
-        return bind(places, lambda at: total(F.transform(
+        whole_runs = F.transform(again, lambda key: F.struct(
+            F.get(runs, key.bitwiseAND(mask).cast("int")).alias("run"), key.bitwiseAND(mask).alias("place")))
+        return bind(F.sort_array(whole_runs), counted)
+
+    def counted(found: Column) -> Column:
+        equal = F.filter(found, lambda one, i: (one["run"] == F.get(found, i + 1)["run"]) | (one["run"] == F.get(found, i - 1)["run"]))
+        return bind(F.sort_array(F.transform(equal, lambda one: one["place"])), lambda at: total(F.transform(
             at, lambda place, i: F.least(three, F.coalesce(F.get(at, i + 1) - place, three)))))
 
     return bind(bits, covered)

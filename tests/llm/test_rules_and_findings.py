@@ -172,3 +172,9 @@ def test_small_sources_have_their_own_limits(spark):
     plain = [(1000 + n, prose(5000 + n, 80), "en", "books", None) for n in range(300)]
     rows = quality.quality_verdicts(spark.createDataFrame(marked + plain, SCHEMA))
     assert rows.where("kept").count() == 400
+
+
+def test_runs_with_similar_hashes_are_no_repeats(spark):
+    """The hashes are made up; they differ in their highest bits only."""
+    rows = spark.createDataFrame([([7, 7 + 2**62, 9],), ([7, 7 + 2**62, 7],)], "runs array<long>")
+    assert [r[0] for r in rows.select(quality.covered_by_repeats(F.col("runs"))).collect()] == [0, 5]
