@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,12 +62,17 @@ def non_null_counts(df: DataFrame, columns: list[str] | None = None) -> tuple[di
     return row, rows
 
 
+def share_of(rows: int, fraction: float) -> int:
+    """``fraction`` of ``rows``, rounded down; the fraction counts as the decimal number it is written as."""
+    return int(Decimal(repr(fraction)) * rows)
+
+
 def sparse_column_fit(train: DataFrame, threshold: float = 0.35,
                       columns: list[str] | None = None) -> list[tuple[str, int, bool]]:
     """(column, non-null count, kept) for each column: kept when it has at least
     ``floor(threshold * rows)`` values in ``train``. The list is reused for other splits."""
     counts, rows = non_null_counts(train, columns)
-    need = int(threshold * rows)
+    need = share_of(rows, threshold)
     return [(name, n, n >= need) for name, n in counts.items()]
 
 

@@ -3,12 +3,17 @@ feature importance, all on the prepared stay tables."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.models import forest, importance, mlp
 from groundtime.models.network import NetworkModel, fit_network
+from groundtime.operators import features as fx
 from groundtime.operators import stays as st
+from groundtime.operators.percentiles import percentile_values
 from groundtime.operators.preparation import LABEL, Preparation
 from groundtime.operators.shuffles import minibatches
 from groundtime.plans.common import materialise, source
@@ -72,6 +77,48 @@ def loss_history_validation_stop(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
 
 
+def continue_network_training(spark: SparkSession, tables_dir: str, epochs: int | None = None,
+                              huber_delta: float | None = None, learning_rate: float | None = None,
+                              out: str | None = None) -> DataFrame:
+    """Train the network, save it, and train the saved one further with new settings.
+
+    Returns the losses per phase and epoch; epoch 0 has the loss of the weights a phase starts
+    with. Settings that aren't given stay as they were. Both phases' models are written under
+    ``out``.
+    """
+    base = out or work_dir(spark, "network_continued")
+    prep, table = prepared(spark, tables_dir, "standard")
+    train, test = _split(table, "train"), _split(table, "test")
+    spec, init, losses = mlp.TRAIN_PRESET, None, []
+    for phase in (1, 2):
+        if phase == 2:
+            init = NetworkModel.load(spark, f"{base}/phase-1")
+            given = {"epochs": epochs, "huber_delta": huber_delta, "learning_rate": learning_rate}
+            spec = replace(init.spec, **{k: v for k, v in given.items() if v is not None})
+        start = NetworkModel(spec, init.params if init else mlp.init_params(spec, len(prep.feature_columns)), prep.feature_columns)
+        model, history = fit_network(train, prep.feature_columns, LABEL, spec, validation=test, init=init)
+        model.save(spark, f"{base}/phase-{phase}")
+        losses += [(phase, 0, None, start.loss(test, LABEL)), *((phase, *epoch) for epoch in history)]
+    return spark.createDataFrame(losses, "phase int, epoch int, train_loss double, val_loss double")
+
+
+def model_error_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error and bias, in seconds, of forest, network and the training median on the
+    same test stays, for each haul type and class."""
+    scored = []
+    for name in ("forest", "network"):
+        prep, table, *_, model = _forest(spark, tables_dir) if name == "forest" else _network_fit(spark, tables_dir, with_validation=False)[:3]
+        rows = model.predict(_split(table, "test"))
+        scored.append(rows.select("unnamed_0_2", F.lit(name).alias("model"), prep.label_to_seconds(F.col("prediction")).alias("prediction")))
+    kept = fx.trim_outliers(st.stack_splits(source(spark, tables_dir, "stay_train"), source(spark, tables_dir, "stay_test")), bounds=prep.bounds)
+    median = percentile_values(_split(kept, "train"), fx.TARGET, [50]).get(50.0, 0.0)
+    test = _split(kept, "test").select("unnamed_0_2", "haul_type", "Class", fx.TARGET)
+    scored.append(test.select("unnamed_0_2", F.lit("median").alias("model"), F.lit(median).alias("prediction")))
+    error = F.col("prediction") - F.col(fx.TARGET)
+    return reduce(DataFrame.unionByName, scored).join(test, "unnamed_0_2").groupBy("model", "haul_type", "Class").agg(
+        F.count("*").alias("stays"), F.avg(F.abs(error)).alias("mae_s"), F.avg(error).alias("bias_s"))
+
+
 def train_network_on_short_stays(spark: SparkSession, tables_dir: str, cut: float = 8000) -> DataFrame:
     """Refit on stays shorter than ``cut`` seconds (cut before preparation) and predict them."""
     prep, table, model, _ = _network_fit(spark, tables_dir, cut=cut, with_validation=False)

@@ -46,10 +46,17 @@ def test_offsets_per_class_count_every_pair(spark):
         ("Commercial", "Short Haul", 2, 10.2, 20.0), (None, None, 1, -100.0, -100.0)}
 
 
-def test_nearest_airport_of_the_first_usable_position(spark):
-    airports = spark.createDataFrame([(1, "AAAA", 50.0, 2.0), (2, "BBBB", 50.0, 2.0), (3, "CCCC", -10.0, 180.0), (4, "DDDD", None, 1.0)],
+def test_nearest_airport_of_the_first_usable_position(spark, monkeypatch):
+    airports = spark.createDataFrame([(1, "AAAA", 50.0, 2.0), (2, "BBBB", 50.0, 2.0), (3, "CCCC", -10.0, 180.0), (4, "DDDD", None, 1.0),
+                                      (5, "EEEE", -10.0, -180.0)],
                                      "airport_id long, icao_code string, latitude_deg double, longitude_deg double")
-    got = {r.Hexcode: (r.airport_id, r.icao_code, r.distance_km) for r in flights.locate_visits(visits(spark), messages(spark), airports).collect()}
+
+    def located():
+        return {r.Hexcode: (r.airport_id, r.icao_code, r.distance_km)
+                for r in flights.locate_visits(visits(spark), messages(spark), airports).collect()}
+    got = located()
+    monkeypatch.setattr(flights, "AIRPORT_BLOCK", 1)
+    assert located() == got
     assert got["A"][:2] == (1, "AAAA") and got["A"][2] == pytest.approx(71.47, abs=0.05)
     assert got["B"] == (None, None, None)
     assert got["C"][:2] == (3, "CCCC") and got["C"][2] == pytest.approx(0, abs=1e-6)

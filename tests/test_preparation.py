@@ -25,6 +25,7 @@ def test_sparse_columns(spark):
     rows = [(float(i) if i < 3 else None, float(i) if i < 2 else None) for i in range(10)]
     df = spark.createDataFrame(rows, "three double, two double")
     assert {n: k for n, _, k in fx.sparse_column_fit(df, 0.35)} == {"three": True, "two": False}
+    assert [fx.share_of(n, 0.35) for n in (179, 180, 340, 0)] == [62, 63, 119, 0]
 
 
 def test_category_codes(spark):
