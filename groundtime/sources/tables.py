@@ -78,11 +78,12 @@ def bind(df: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFra
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-               keep_extra: bool = False) -> DataFrame:
+               keep_extra: bool = False, multiline: bool = False) -> DataFrame:
     """Read one raw table and bind it to its declared schema.
 
     ``fmt="csv"`` reads headed text files, each in its own column order; marks of missing values
     become null, and values are cast by name (so a hex code like ``4006E2`` stays text).
+    ``multiline`` accepts line breaks inside quoted cells.
     A missing path raises ``FileNotFoundError`` naming the table.
     """
     schema = SCHEMAS[name]
@@ -90,7 +91,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
         if fmt == "parquet":
             df = spark.read.parquet(path)
         elif fmt == "csv":
-            df = read_csv(spark, path)
+            df = read_csv(spark, path, multiline)
         else:
             raise ValueError(f"unknown format {fmt}")
     except AnalysisException as exc:
