@@ -1,8 +1,8 @@
 """Exact deduplication by content-defined chunks.
 
-Every text is cut where its own content says so: at the first sentence end after 1,000
-characters, or after 8,000 characters without one. An insertion therefore moves only the cuts
-near it, and documents that share long passages share chunks. Equal chunks get one identifier,
+Every text is cut where its own content says so: behind three bytes whose hashes meet a condition
+that holds about once in a thousand places. No cut depends on where the text begins, so an
+insertion changes only the chunks it touches, and documents that share long passages share chunks. Equal chunks get one identifier,
 proven equal by their SHA-256 digests, and a document becomes the ordered list of its chunks'
 identifiers. Two documents are equal when their lists are; only digests and identifiers are
 shuffled, never the texts.
@@ -15,8 +15,19 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.texts import SPACE, documents, stored, whole
 
+#: Bytes between two cuts: at least, and at most where no place for a cut comes up.
+LEAST, MOST = 64, 8000
+
+
+def byte_class(turn: int, size: int) -> str:
+    """A pattern for ``size`` of the 256 bytes, dealt out by a multiplicative hash."""
+    return "[" + "".join(f"\\x{b:02X}" for b in range(256) if (b * 157 + turn * 89) % 256 < size) + "]"
+
+
+#: Three bytes after which a text is cut, about once in a thousand bytes of ordinary text.
+CUT = "".join(byte_class(turn, 36) for turn in range(3))
 #: Each match is one chunk; the matches together are the whole text.
-CHUNK = r"(?s).{1000,7999}?[.!?。]|(?s).{1,8000}"
+CHUNK = f"(?s).{{{LEAST - 3},{MOST - 3}}}?{CUT}|(?s).{{1,{MOST}}}"
 
 
 def one_space(text: Column) -> Column:
@@ -25,9 +36,13 @@ def one_space(text: Column) -> Column:
 
 
 def chunks(text: Column) -> Column:
-    """The content-defined chunks of a text in order; an empty text is one empty chunk."""
-    found = F.regexp_extract_all(text, F.lit(CHUNK), 0)
-    return F.when(text == "", F.array(F.lit(""))).otherwise(found)
+    """The content-defined chunks of a text in order, as bytes; an empty text is one empty chunk.
+
+    The pattern sees the text's UTF-8 bytes, so the rule is the same in every script.
+    """
+    latin = "ISO-8859-1"
+    found = F.regexp_extract_all(F.decode(F.encode(text, "UTF-8"), latin), F.lit(CHUNK), 0)
+    return F.when(text == "", F.array(F.lit(b""))).otherwise(F.transform(found, lambda c: F.encode(c, latin)))
 
 
 def chunk_recipes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from groundtime.llm.components import connected
 from groundtime.llm.hashing import FACTOR, mixed, run_hashes, word_hashes
-from groundtime.llm.texts import documents, stored
+from groundtime.llm.texts import documents, row_mark, stored
 
 COORDINATES = 32
 #: Chance that a pair just at the similarity threshold collides too rarely to be found.
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     and ``mark``, a hash of the whole row. Texts without words are linked with nothing. Of rows
     that share the smallest key, one is kept. An empty table gives an empty result.
     """
-    named = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(*docs.columns).alias("mark"),
+    named = docs.select(F.col(key).cast("long").alias("key"), row_mark(docs).alias("mark"),
                         F.col(text).cast("string").cast("binary").alias("text"))
     signed = stored(signatures(named, shingle))
     classes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
@@ -162,7 +162,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     texts are similar to nothing.
     """
     kept = near_duplicates(docs, key, text).where("kept").groupBy("mark").agg(F.count("*").alias("copies"))
-    named = docs.select(F.xxhash64(*docs.columns).alias("mark"), F.struct("*").alias("doc"))
+    named = docs.select(row_mark(docs).alias("mark"), F.struct("*").alias("doc"))
     copy = F.row_number().over(Window.partitionBy("mark").orderBy("mark"))
     return named.join(kept, "mark").withColumn("copy", copy).where("copy <= copies").select("doc.*")
 

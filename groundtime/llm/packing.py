@@ -3,8 +3,8 @@
 Documents become token ids with an end mark, and only those longer than a sequence are cut. The
 pieces are dealt into equal blocks, and each block is packed by a grouping genetic algorithm:
 its genes are whole sequences, so crossover puts well-filled sequences of one parent into the
-other, drops the sequences that now hold a piece twice, and finds the best-fitting gap for each
-piece displaced by that. Several islands search every block and hand their best packing on to
+other, drops the sequences that now hold a piece twice, exchanges the pieces displaced by that for
+shorter ones where they fill a sequence better, and finds the best-fitting gap for the rest. Several islands search every block and hand their best packing on to
 the next island between epochs. A packing that needs no more sequences than the block's tokens
 fill can't be improved, and its search ends there.
 """
@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain, combinations
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.llm.encoding import encoder, tokenizer_file
@@ -70,6 +71,25 @@ def best_fit(items: list[int], lengths: list[int], capacity: int, packing: Packi
     return packing
 
 
+def exchange(items: list[int], lengths: list[int], capacity: int, packing: Packing) -> list[int]:
+    """Fill sequences better by giving them one of ``items`` for one or two shorter pieces they
+    hold; returns the pieces that are left over, which are shorter in total."""
+    loose = sorted((lengths[i], i) for i in items)
+    for held in packing:
+        room, best = capacity - sum(lengths[i] for i in held), (0, 0, ())
+        for out in chain(combinations(held, 1), combinations(held, 2)) if room else ():
+            size = sum(lengths[i] for i in out)
+            at = bisect_left(loose, (size + room + 1, -1)) - 1
+            if at >= 0 and loose[at][0] - size > best[0]:
+                best = loose[at][0] - size, at, out
+        if best[0]:
+            held.append(loose.pop(best[1])[1])
+            for i in best[2]:
+                held.remove(i)
+                insort(loose, (lengths[i], i))
+    return [i for _, i in loose]
+
+
 def crossover(parent: Packing, donor: Packing, lengths: list[int], capacity: int,
               random: np.random.Generator) -> Packing:
     """A child of ``parent`` that holds some of the fullest sequences of ``donor`` whole."""
@@ -79,7 +99,8 @@ def crossover(parent: Packing, donor: Packing, lengths: list[int], capacity: int
     taken = {i for held in injected for i in held}
     intact = [list(held) for held in parent if taken.isdisjoint(held)]
     displaced = [i for held in parent if not taken.isdisjoint(held) for i in held if i not in taken]
-    return best_fit(displaced, lengths, capacity, injected + intact)
+    packing = injected + intact
+    return best_fit(exchange(displaced, lengths, capacity, packing), lengths, capacity, packing)
 
 
 def fitness(packing: Packing, lengths: list[int]) -> tuple[int, int]:
@@ -123,7 +144,8 @@ def listed(places: np.ndarray) -> Packing:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length", seed: int = 0) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``capacity``.
+    """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``capacity``; columns of
+    those names are replaced.
 
     Offsets are gapless from 0. Pieces must be 1 to ``capacity`` long. Equal rows are packed as
     often as they occur, nulls in other columns are kept, and an empty table gives an empty result.
@@ -137,12 +159,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length", seed:
             found.append(numbered(packing, len(sizes)))
         return pd.Series(found)
 
+    def by_id(one: Column, other: Column) -> Column:
+        return F.when(one["id"] < other["id"], -1).when(one["id"] > other["id"], 1).otherwise(0)
+
     rows = stored(pieces.select(F.struct("*").alias("row"), F.col(length).cast("int").alias("length"),
                                 F.monotonically_increasing_id().alias("id")))
     partial = rows.where(F.col("length") < capacity)
     blocks = max(1, round(partial.count() / BLOCK))
     dealt = stored(partial.groupBy(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(blocks)).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("id", "length", "row"))).alias("held")))
+        F.array_sort(F.collect_list(F.struct("id", "length", "row")), by_id).alias("held")))
 
     none = F.lit(None).cast("array<int>")
     islands = dealt.select("block", F.col("held.length").alias("lengths"), none.alias("own"), none.alias("neighbour"),
@@ -162,7 +187,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length", seed:
                            F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
     whole = rows.where(F.col("length") == capacity).select(
         "row", F.col("id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return filled.unionByName(whole).select("row.*", "sequence_id", "offset")
+    rest = [F.col(f"row.`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return filled.unionByName(whole).select(*rest, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id",

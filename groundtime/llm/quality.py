@@ -2,7 +2,8 @@
 
 A fixed cut-off that suits encyclopedia prose throws away source code and keeps junk elsewhere.
 Here each measure of a text is compared with what is usual in its own language and source. The
-usual values come from quantile sketches, which are built next to the data and merge.
+usual values come from quantile sketches: counts in buckets of a fixed relative width, which are
+built next to the data, merge by adding up, and are the same in every run and for any layout.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.llm.texts import SPACE, WORD, bind, documents, keep_marked, stored, total, whole
+from groundtime.llm.texts import SPACE, WORD, bind, documents, keep_marked, row_mark, stored, total, whole
 
 #: Characters that pile up in markup, tables and damaged text.
 SYMBOLS = "#*$%&|<>"
@@ -82,9 +83,9 @@ def text_counts(text: Column) -> dict[str, Column]:
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """The counts and measures of each text, beside ``doc`` (the other columns) and ``mark``, a
     hash of the whole row by which a decision finds its row again."""
-    rest = [c for c in docs.columns if c != text]
+    rest = [f"`{c}`" for c in docs.columns if c != text]
     counted = docs.select(
-        F.struct(*rest, F.lit(None).alias("_")).alias("doc"), F.xxhash64(*docs.columns).alias("mark"),
+        F.struct(*rest, F.lit(None).alias("_")).alias("doc"), row_mark(docs).alias("mark"),
         whole(text).alias("text")).select(
             "doc", "mark", *[count.alias(name) for name, count in text_counts(F.col("text")).items()])
     words, lines = F.greatest(F.col("words.n"), F.lit(1)), F.greatest(F.col("lines.n"), F.lit(1))
@@ -97,19 +98,26 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.col("words.chars") / words).alias("word_length"))
 
 
+def bucket(value: Column) -> Column:
+    """Number of the sketch's bucket for ``value``: about 0.00005 wide near 0, half a percent from 0.01 on."""
+    return F.round(F.asinh(value * 100) * 200).cast("long")
+
+
 def adaptive_limits(measures: DataFrame, lang: str = "lang", source: str = "source", spread: float = 4.0) -> DataFrame:
     """The largest usual value of each measure per language and source, whatever their size.
 
-    It lies ``spread`` interquartile ranges above the median.
+    It lies ``spread`` interquartile ranges above the median. A quantile is off by half a bucket
+    at most, which is a quarter of a percent or 0.000025.
     """
-    own = measures.groupBy(F.col(f"doc.{lang}").alias("lang"), F.col(f"doc.{source}").alias("source")).agg(
-        *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-
-    def limit(measure: str, least: float) -> Column:
-        low, middle, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return middle + F.greatest(F.lit(least), spread * (high - low))
-
-    return own.select("lang", "source", *[limit(m, least).alias(f"{m}_limit") for m, least in MEASURES.items()])
+    group = [F.col(f"doc.{lang}").alias("lang"), F.col(f"doc.{source}").alias("source")]
+    sketch = measures.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), bucket(F.col(m)).alias("bucket")) for m in MEASURES])).alias("at")).groupBy(
+        "lang", "source", "at").agg(F.count("*").alias("n"))
+    quartiles = sketch.groupBy("lang", "source", "at.measure").agg(F.transform(
+        F.percentile("at.bucket", [0.25, 0.5, 0.75], F.col("n")), lambda at: F.sinh(at / 200) / 100).alias("q"))
+    return quartiles.groupBy("lang", "source").agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("q")[1] + F.greatest(F.lit(least), spread * (F.col("q")[2] - F.col("q")[0]))))
+        .alias(f"{m}_limit") for m, least in MEASURES.items()])
 
 
 def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

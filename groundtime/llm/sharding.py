@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.llm.texts import documents, whole
+from groundtime.llm.texts import documents, row_mark, whole
 from groundtime.operators.ranking import global_rank
 
 ROUNDS = 6
@@ -50,7 +50,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     the result needs: they are sorted and stored once.
     """
     named = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"),
-                        F.xxhash64(*rows.columns).alias("mark"), F.monotonically_increasing_id().alias("copy"))
+                        row_mark(rows).alias("mark"), F.monotonically_increasing_id().alias("copy"))
     ranked = global_rank(named, ["key", "mark", "copy"], "number")
     size = ranked.count()
 
@@ -59,9 +59,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
         return pd.Series(permuted(numbers.to_numpy() - 1, size, seed))
 
     placed = ranked.select("row", place("number").alias("place"))
-    return placed.select("row.*", "place").withColumns({
-        "shard": F.pmod("place", F.lit(shards)).cast("int"),
-        "slot": F.floor(F.col("place") / shards).cast("long")}).drop("place")
+    rest = [F.col(f"row.`{c}`") for c in rows.columns if c not in ("shard", "slot")]
+    return placed.select(*rest, F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+                         F.floor(F.col("place") / shards).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables: str, shards: int = 40) -> DataFrame:

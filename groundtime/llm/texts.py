@@ -43,7 +43,13 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def row_mark(df: DataFrame) -> Column:
+    """A hash over all columns. Maps can't be hashed, so columns that hold any count as JSON text."""
+    return F.xxhash64(*[F.to_json(F.struct(f"`{f.name}`")) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`")
+                        for f in df.schema.fields])
+
+
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose hash over all columns is in ``marks.mark``; equal rows stay together."""
-    named = docs.select(F.xxhash64(*docs.columns).alias("mark"), F.struct("*").alias("doc"))
+    named = docs.select(row_mark(docs).alias("mark"), F.struct("*").alias("doc"))
     return named.join(marks, "mark", "left_semi").select("doc.*")

@@ -33,11 +33,16 @@ def test_exact_groups(docs):
 
 
 def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
-    text = " ".join(f"Sentence number {n} says little." for n in range(900))
-    rows = spark.createDataFrame([(1, text), (2, "Something new. " + text)], "doc_id long, text string")
-    first, second = (r.c for r in rows.select(exact_dedup.chunks(rows.text).alias("c"), "doc_id").orderBy("doc_id").collect())
-    assert "".join(first) == text and "".join(second) == "Something new. " + text
-    assert len(first) > 10 and all(len(c) <= 8000 for c in first)
+    """Texts with and without sentence ends or spaces: new words in front change hardly any chunk."""
+    sentences = " ".join(f"Sentence number {n} says {prose(n, 3)}." for n in range(900))
+    texts = [sentences, prose(1, 5000), prose(2, 5000).replace(" ", ""), "".join(chr(0x4E00 + n * n % 7919) for n in range(20000))]
+    rows = [(n, text, f"Something new and odd {text}") for n, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n long, a string, b string")
+    for r in df.select("n", "a", "b", exact_dedup.chunks(df.a).alias("x"), exact_dedup.chunks(df.b).alias("y")).collect():
+        first, second = [bytes(c) for c in r.x], [bytes(c) for c in r.y]
+        assert b"".join(first).decode() == r.a and b"".join(second).decode() == r.b
+        assert len(first) > 10 and all(len(c) <= exact_dedup.MOST for c in first)
+        assert len(set(first) & set(second)) >= 0.9 * len(set(first)), r.n
 
 
 def test_one_copy_stays_with_all_columns(docs):

@@ -69,14 +69,14 @@ def test_packed_pieces_are_the_documents(docs, no_docs):
 
 
 def test_search_improves_on_best_fit():
-    """Best fit by decreasing length needs a fourth sequence here, a perfect packing doesn't."""
+    """Best fit by decreasing length needs 19 sequences here, a perfect packing 18."""
     lengths, capacity = [6, 5, 5, 4, 4, 3, 3], 10
     lengths = lengths * 6
     start = packing.best_fit(list(range(len(lengths))), lengths, capacity, [])
     best = min((packing.evolve(lengths, capacity, [start], seed) for seed in range(5)), key=len)
     assert sorted(i for held in best for i in held) == list(range(len(lengths)))
     assert all(sum(lengths[i] for i in held) <= capacity for held in best)
-    assert len(best) <= len(start)
+    assert (len(start), len(best)) == (19, 18)
 
 
 def test_crossover_keeps_every_piece_once():

@@ -45,6 +45,18 @@ def test_limits_adapt_to_the_source(spark):
     assert rejected == {2000}
 
 
+def test_limits_are_near_exact_quantiles_and_repeat(spark):
+    rows = [(n, prose(n, 60 + n % 50) + " #" * (n * n % 37), "en", "ab"[n % 2], None) for n in range(400)]
+    measures = quality.measured(spark.createDataFrame(rows, SCHEMA)).persist()
+    limits = {r.source: r.asDict() for r in quality.adaptive_limits(measures).collect()}
+    assert {r.source: r.asDict() for r in quality.adaptive_limits(measures.orderBy("mark").repartition(7)).collect()} == limits
+    for source, limit in limits.items():
+        for name, least in quality.MEASURES.items():
+            values = [r[0] for r in measures.where(F.col("doc.source") == source).select(name).collect()]
+            low, middle, high = np.percentile(values, [25, 50, 75])
+            assert abs(limit[f"{name}_limit"] - middle - max(least, 4 * (high - low))) <= 0.01 * (middle + 8 * high) + 0.001
+
+
 def test_good_documents_stay_whole(docs, no_docs):
     left = quality.keep_good_documents(docs)
     assert left.columns == docs.columns
