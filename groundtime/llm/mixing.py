@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundtime.llm.texts import documents, stored, whole, word_count
+from groundtime.llm.texts import documents, row_mark, stored, whole, word_count
 
 #: Weights by rank of the source's name, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -106,9 +106,10 @@ def mix_sources(rows: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
             passes, lambda p: F.col("before") + p * F.col("source_size") < F.col("target")).alias("drawn")))
     turn = Window.partitionBy("source_id").orderBy("pass", "block")
     taken = blocks.select("source_id", "block", F.explode("drawn").alias("pass")).withColumn(
-        "turn", F.row_number().over(turn) - 1)
+        "turn", (F.row_number().over(turn) - 1).cast("long"))
     runs = shard_runs(blocks, shards, seed)
-    places = taken.join(runs, "source_id").where("turn >= first and turn < last").groupBy("source_id", "block").agg(
+    turns = runs.select("source_id", "shard", F.explode(F.sequence("first", F.col("last") - 1)).alias("turn"))
+    places = taken.join(turns, ["source_id", "turn"]).groupBy("source_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("places"))
     placed = stored(blocks.drop("drawn").join(places, ["source_id", "block"], "left"))
 
@@ -131,13 +132,13 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     the session has shuffle partitions, so that their size doesn't grow with the corpus.
     """
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marked = docs.select(F.xxhash64(*docs.columns).alias("row"), F.col(source).alias("source"),
+    marked = docs.select(row_mark(docs).alias("row"), F.col(source).alias("source"),
                          word_count(whole(text)).alias("size"))
     # equal rows share a block and so its shards; what differs is how many of them each pass takes
     drawn = mix_sources(marked, shards, seed).groupBy("row").agg(
         F.max("shards").alias("shards"),
         F.array(*[F.sum((F.size("shards") > n).cast("long")) for n in range(PASSES)]).alias("taken"))
-    named = docs.select(F.xxhash64(*docs.columns).alias("row"), F.struct("*").alias("doc")).join(drawn, "row")
+    named = docs.select(row_mark(docs).alias("row"), F.struct("*").alias("doc")).join(drawn, "row")
     turn = F.row_number().over(Window.partitionBy("row").orderBy("row"))
     own = F.filter("shards", lambda shard, n: F.get("taken", n) >= F.col("turn"))
     return (named.withColumn("turn", turn).select("row", "turn", "doc", F.posexplode(own).alias("copy", "shard"))
