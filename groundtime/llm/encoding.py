@@ -15,7 +15,7 @@ from itertools import chain, islice
 import numpy as np
 
 #: Distinct words remembered by a worker before it starts afresh; this bounds memory, not results.
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 
 
 class Numbers(dict):
@@ -33,6 +33,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # such a tokenizer gives words in either case the same ids, so each is encoded only once
+        self.folds_case = "Lowercase()" in str(self.tokenizer.normalizer)
         self.forget()
 
     def forget(self) -> None:
@@ -54,7 +56,7 @@ class WordEncoder:
         """The numbers of all words of ``texts``, each encoded, and where each text's words end."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        split = [(text or b"").split() for text in texts]
+        split = [(text or b"").lower().split() if self.folds_case else (text or b"").split() for text in texts]
         ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64,
                               ends[-1] if len(ends) else 0)

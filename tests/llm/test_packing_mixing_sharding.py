@@ -154,3 +154,11 @@ def test_shards_are_even_and_reproducible(spark, docs, no_docs):
     assert {len(s) for s in slots.values()} == {71, 72}
     assert sharding.assign_shards(docs, "doc_id", 4).count() == len(odd_rows())
     assert sharding.assign_shards(no_docs, "doc_id", 4).count() == 0
+
+
+@needs_tokenizer
+def test_words_in_either_case_have_the_ids_of_the_whole_text():
+    """The encoder looks words up one by one, and in small letters where the tokenizer folds case."""
+    texts = ["Mixed CASE words, O'NEIL'S I'M; ÉCOLE İstanbul ǅ ẞ", "A\u030angström K 1,234.5 x_Y", None, "", " \t\n", *(r[1] for r in odd_rows())]
+    found = WordEncoder(tokenizer_file()).encode([t if t is None else t.encode() for t in texts])
+    assert [f.tolist() for f in found] == [plain_ids(t) for t in texts]
