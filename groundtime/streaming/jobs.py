@@ -93,8 +93,8 @@ def stream_radar_turnarounds(spark: SparkSession, landing: str, out: str, glob:
                              available_now: bool = True):
     """Keep radar turnarounds current as returns land, however late.
 
-    State per aircraft holds its usable returns (time, row id, climb sign). A late return can
-    only change pairs starting within ``max_tt`` of it, so each micro-batch re-emits just the
+    State per aircraft holds the first and last return of each run without a gap of ``min_tt``,
+    so it grows with the aircraft's movements and not with its returns. A late return can only change pairs starting within ``max_tt`` of it, so each micro-batch re-emits just the
     UTC days those pairs fall in, for the aircraft it touched.
     """
     pin_utc(spark)

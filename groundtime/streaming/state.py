@@ -62,19 +62,35 @@ def visit_update(key, batches, state, gap: int, min_tt: int, max_tt: int):
                             "EndTime": zero, "present": [False]})
 
 
-def radar_pairs(t, k, climb, min_tt, max_tt):
-    """Consecutive (descending, climbing) returns of one aircraft, sorted by (time, row id)."""
-    order = np.lexsort((k, t))
-    t, c = t[order], climb[order]
-    if t.shape[0] < 2:
-        return np.zeros(0), np.zeros(0)
-    gap = t[1:] - t[:-1]
-    ok = (c[:-1] < 0) & (c[1:] > 0) & (gap >= min_tt) & (gap <= max_tt)
-    return t[:-1][ok], gap[ok]
+Return = tuple[float, int, float]
+
+
+def merge_runs(runs: list[tuple[Return, Return]], new: list[Return], min_tt: float) -> list[tuple[Return, Return]]:
+    """Fold new returns (time, row id, climb sign) into an aircraft's sorted runs.
+
+    A run is a maximal series of returns with less than ``min_tt`` between neighbours, known by its
+    first and last one. No pair can begin or end inside a run, and a late return there only makes
+    its gaps shorter, so nothing else of a run is ever needed.
+    """
+    out: list[tuple[Return, Return]] = []
+    for first, last in sorted([*runs, *((r, r) for r in new)]):
+        if out and first[0] - out[-1][1][0] < min_tt:
+            out[-1] = out[-1][0], max(out[-1][1], last)
+        else:
+            out.append((first, last))
+    return out
+
+
+def radar_pairs(runs: list[tuple[Return, Return]], max_tt: float) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each gap between runs that a descending and a climbing return enclose."""
+    pairs = [(before[0], after[0] - before[0]) for (_, before), (after, _) in zip(runs, runs[1:])
+             if before[2] < 0 < after[2] and after[0] - before[0] <= max_tt]
+    found = np.array(pairs, dtype=float).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
 
 
 def radar_update(key, batches, state, min_tt: float, max_tt: float, bridge_level: bool):
-    """Add new returns to an aircraft's state and re-emit the turnarounds of every UTC day whose
+    """Add new returns to an aircraft's runs and re-emit the turnarounds of every UTC day whose
     pairs the new returns can change (a pair starts at most one day before its climb)."""
     frames = [b for b in batches if len(b)]
     if not frames:
@@ -82,18 +98,14 @@ def radar_update(key, batches, state, min_tt: float, max_tt: float, bridge_level
     new = pd.concat(frames)
     if bridge_level:
         new = new[new["climb_rate_calc"] != 0]
-    if state.exists:
-        t0, k0, c0 = (np.array(x) for x in state.get)
-    else:
-        t0, k0, c0 = np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0)
+    ends = list(zip(*state.get)) if state.exists else []
     nt = new["unix_time"].to_numpy(np.float64)
-    t = np.concatenate([t0.astype(np.float64), nt])
-    k = np.concatenate([k0.astype(np.int64), new["row_id"].to_numpy(np.int64)])
-    c = np.concatenate([c0.astype(np.float64), np.sign(new["climb_rate_calc"].to_numpy(np.float64))])
-    state.update((t.tolist(), k.tolist(), c.tolist()))
+    arrived = zip(nt.tolist(), new["row_id"].tolist(), np.sign(new["climb_rate_calc"].to_numpy(np.float64)).tolist())
+    runs = merge_runs(list(zip(ends[::2], ends[1::2])), list(arrived), min_tt)
+    state.update(tuple(map(list, zip(*(end for run in runs for end in run)))) or ([], [], []))
     if nt.shape[0] == 0:
         return
-    st, diff = radar_pairs(t, k, c, min_tt, max_tt)
+    st, diff = radar_pairs(runs, max_tt)
     first_day = int((nt.min() - max_tt) // DAY)
     last_day = int((nt.max() + max_tt) // DAY)
     days = np.arange(first_day, last_day + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from hypothesis import given, settings, strategies as st
 
-from groundtime.streaming.state import merge_clusters, radar_pairs
+from groundtime.streaming.state import merge_clusters, merge_runs, radar_pairs
 
 
 def batch_clusters(times, gap):
@@ -30,12 +30,28 @@ def test_cluster_merge_is_order_free(times, rnd):
     assert list(zip(starts.tolist(), ends.tolist())) == batch_clusters(times, 3600)
 
 
+def batch_pairs(returns, min_tt, max_tt):
+    ordered = sorted(returns)
+    return [(a[0], b[0] - a[0]) for a, b in zip(ordered, ordered[1:]) if a[2] < 0 < b[2] and min_tt <= b[0] - a[0] <= max_tt]
+
+
+def pairs(runs, max_tt):
+    return list(zip(*(side.tolist() for side in radar_pairs(runs, max_tt))))
+
+
 def test_radar_pairs_need_adjacent_returns():
-    t = np.array([0.0, 600.0, 2000.0, 5000.0, 6000.0])
-    k = np.arange(5)
-    c = np.array([-1.0, 0.0, 1.0, -1.0, 1.0])
-    st_, diff = radar_pairs(t, k, c, 900, 86400)
-    assert st_.tolist() == [5000.0] and diff.tolist() == [1000.0]  # the level return breaks 0 -> 2000
-    c2 = np.array([-1.0, -1.0, 1.0, -1.0, 1.0])
-    st_, diff = radar_pairs(t, k, c2, 900, 86400)
-    assert st_.tolist() == [600.0, 5000.0] and diff.tolist() == [1400.0, 1000.0]
+    for signs, expected in (([-1, 0, 1, -1, 1], [(5000.0, 1000.0)]), ([-1, -1, 1, -1, 1], [(600.0, 1400.0), (5000.0, 1000.0)])):
+        returns = [(t, n, float(c)) for n, (t, c) in enumerate(zip([0.0, 600.0, 2000.0, 5000.0, 6000.0], signs))]
+        assert pairs(merge_runs([], returns, 900), 86400) == expected == batch_pairs(returns, 900, 86400)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9000), st.sampled_from([-1.0, 0.0, 1.0])), min_size=1, max_size=60), st.randoms())
+def test_runs_keep_every_pair_in_any_order(rows, rnd):
+    returns = [(float(t), n, c) for n, (t, c) in enumerate(rows)]
+    late, runs = returns[:], []
+    rnd.shuffle(late)
+    for at in range(0, len(late), 7):
+        runs = merge_runs(runs, late[at:at + 7], 300)
+    assert pairs(runs, 2000) == batch_pairs(returns, 300, 2000)
+    assert len(runs) <= 9000 / 300 + 1
