@@ -36,11 +36,6 @@ def stage_exists(spark: SparkSession, path: str, about: str | None = None) -> bo
         stream.close()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, about: str = "") -> None:
     """Write a stage as Parquet in place of an earlier table at the same path.
 
