@@ -8,7 +8,7 @@ import statistics
 from dataclasses import asdict
 
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -102,6 +102,18 @@ def test_both_regressors_learn_save_and_explain(planted, tmp_path):
         assert found[0].mean_delta > 0.5 or found[1].mean_delta > 0.5
 
 
+def test_shuffled_rows_are_scored_on_all_cores(spark, planted):
+    tasks = []
+
+    class Zero(Transformer):
+        def _transform(self, dataset):
+            tasks.append(dataset.rdd.getNumPartitions())
+            return dataset.withColumn("prediction", F.lit(0.0))
+
+    found = group_importance(Zero(), planted, "label", {"a": ["kind"]}, repeats=2).first()
+    assert found.mean_delta == pytest.approx(0.0, abs=1e-9) and tasks[-1] == 4 * spark.sparkContext.defaultParallelism
+
+
 def test_a_stopped_forest_goes_on(planted, tmp_path, monkeypatch):
     data = FeatureEncoder(numberCols=["size", "other"]).fit(planted).transform(planted)
     forest = ForestRegressor(numTrees=8, folder=str(tmp_path))
