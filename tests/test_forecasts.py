@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from groundtime.models import mlp
 from groundtime.models.estimators import FeatureEncoder, ForestRegressor, NetworkRegressor
 from groundtime.models.importance import group_importance
-from groundtime.operators.landing import known_at_landing
+from groundtime.operators.landing import NUMBER_COLUMNS, TEXT_COLUMNS, known_at_landing
 from groundtime.plans import forecasts, modelling
 
 LANDED = int(dt.datetime(2023, 3, 1, 10, 0, tzinfo=dt.timezone.utc).timestamp())
@@ -64,6 +64,23 @@ def test_forecasts_from_raw_tables_beat_the_median(spark, mid_dir, tmp_path):
     assert sum(abs(r.prediction - r.label) for r in test) < 0.8 * sum(abs(median - r.label) for r in test)
 
 
+def test_landings_are_described_once(spark, monkeypatch, tmp_path):
+    """Made-up turnarounds, counted whenever they are worked out."""
+    worked_out = spark.sparkContext.accumulator(0)
+    rows = spark.range(30).select(
+        F.col("id").alias("landed"), F.col("id").cast("double").alias("label"), F.lit("2023-03-01 10:00:00").alias("landed_at"),
+        *[F.lit("a").alias(c) for c in TEXT_COLUMNS], *[F.lit(1.0).alias(c) for c in NUMBER_COLUMNS])
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(forecasts, "landing_table", lambda *_: rows.mapInPandas(count, rows.schema))
+    assert forecasts.forecast_from_raw(spark, "", trees=2, out=str(tmp_path)).count() == 30
+    assert worked_out.value == 30
+
+
 def test_saved_forest_scores_raw_stays(spark, mid_dir, tmp_path):
     rows = {r.unnamed_0_2: r.prediction for r in forecasts.new_stay_forecasts(spark, mid_dir, 40, str(tmp_path)).collect()}
     stays = spark.read.parquet(f"{mid_dir}/stay_test.parquet")
